@@ -71,6 +71,17 @@ def shape_ways(current: DataFrame) -> DataFrame:
     return current.where(F.col("kind") == "way").select(*[t[c].alias(c) for c in WAY_COLUMNS])
 
 
+def shape_map_tables(current: DataFrame) -> dict[str, DataFrame]:
+    """The five relational tables from the current elements."""
+    return {
+        "nodes": shape_nodes(current),
+        "nodes_tags": explode_tags(node_tag_arrays(current)),
+        "ways": shape_ways(current),
+        "ways_tags": explode_tags(way_tag_arrays(current)),
+        "ways_nodes": way_members(current),
+    }
+
+
 def repair_postcodes(tags: Column, key: str = "addr:postcode", fixes: Mapping[str, str] | None = None,
                      drop_prefix: str = "2") -> Column:
     """Drop postcode tags whose value starts with drop_prefix, then apply exact fixes."""

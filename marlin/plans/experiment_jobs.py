@@ -51,3 +51,23 @@ def stroop_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions(s, [F.col("session_id")], "participant").select(
         "participant", "session_id", "Congruent", "Incongruent"
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the experiment jobs return.
+CHOPSTICK_MEAN_EFFICIENCY_SQL = """
+SELECT chopstick_length, COUNT(food_pinching_efficiency) AS n, AVG(food_pinching_efficiency) AS mean_efficiency
+FROM trials GROUP BY chopstick_length
+"""
+BEST_CHOPSTICK_LENGTH_SQL = """
+SELECT chopstick_length, AVG(food_pinching_efficiency) AS mean_efficiency
+FROM trials GROUP BY chopstick_length HAVING AVG(food_pinching_efficiency) IS NOT NULL
+ORDER BY mean_efficiency DESC, chopstick_length LIMIT 1
+"""
+STROOP_DESCRIPTIVES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS condition, COUNT(\"{c}\") AS n, AVG(\"{c}\") AS mean, quantile_cont(\"{c}\", 0.5) AS median, "
+    f"stddev_samp(\"{c}\") AS sd, MIN(\"{c}\") AS min, MAX(\"{c}\") AS max FROM stroop"
+    for c in CONDITIONS
+)
+STROOP_ROW_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY session_id) AS participant, session_id, "Congruent", "Incongruent" FROM stroop
+"""

@@ -51,17 +51,6 @@ def map_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.way_members(_current(spark, data_dir, ("way",)))
 
 
-def shape_map_tables(current: DataFrame) -> dict[str, DataFrame]:
-    """The five relational tables from the current elements."""
-    return {
-        "nodes": M.shape_nodes(current),
-        "nodes_tags": M.explode_tags(M.node_tag_arrays(current)),
-        "ways": M.shape_ways(current),
-        "ways_tags": M.explode_tags(M.way_tag_arrays(current)),
-        "ways_nodes": M.way_members(current),
-    }
-
-
 def shred_map_to(raw: DataFrame, out_dir: str) -> DataFrame:
     """Parse, clean and write the five map tables under out_dir, replacing earlier ones.
 
@@ -79,7 +68,7 @@ def shred_map_to(raw: DataFrame, out_dir: str) -> DataFrame:
     M.current_elements(raw).write.mode("overwrite").parquet(stage)
     current = spark.read.parquet(stage)
     counts = []
-    for name, df in shape_map_tables(current).items():
+    for name, df in M.shape_map_tables(current).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         counts.append(spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
     counts.append(

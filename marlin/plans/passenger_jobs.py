@@ -118,3 +118,54 @@ def export_tsv(df: DataFrame, path: str) -> DataFrame:
 
 def passenger_chart_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tsv(chart_rows(_passengers(spark, data_dir)), run_dir(spark, "passenger_chart_tsv"))
+
+
+# Reference SQL (DuckDB dialect) stating what the simpler passenger jobs return.
+SURVIVAL_BY_SEX_SQL = "SELECT sex, COUNT(*) AS n, AVG(survived) AS survival_rate FROM passengers GROUP BY sex"
+SURVIVAL_BY_CLASS_SEX_SQL = (
+    "SELECT pclass, sex, COUNT(*) AS n, AVG(survived) AS survival_rate FROM passengers GROUP BY pclass, sex"
+)
+SURVIVAL_BY_PERSON_TYPE_SQL = """
+SELECT person, COUNT(*) AS n, AVG(survived) AS survival_rate
+FROM (SELECT CASE WHEN age < 16 THEN 'child' ELSE sex END AS person, survived FROM passengers)
+GROUP BY person
+"""
+SURVIVAL_BY_FAMILY_SQL = """
+SELECT family, COUNT(*) AS n, AVG(survived) AS survival_rate
+FROM (SELECT CASE WHEN sibsp + parch > 0 THEN 'With Family' WHEN sibsp + parch = 0 THEN 'Alone' END AS family,
+             survived FROM passengers)
+GROUP BY family
+"""
+SURVIVAL_BY_AGE_GROUP_CLASS_SQL = """
+SELECT age_group, pclass, COUNT(*) AS n, AVG(survived) AS survival_rate
+FROM (SELECT CASE WHEN age > 0 AND age <= 16 THEN 'Children' WHEN age > 16 AND age <= 40 THEN 'Adults'
+                  WHEN age > 40 AND age <= 90 THEN 'Seniors' END AS age_group, pclass, survived FROM passengers)
+GROUP BY age_group, pclass
+"""
+SURVIVOR_LABEL_COUNTS_SQL = """
+SELECT CASE survived WHEN 0 THEN 'no' WHEN 1 THEN 'yes' END AS survivor, COUNT(*) AS n
+FROM passengers GROUP BY 1
+"""
+DECK_COUNTS_SQL = """
+SELECT deck, CAST(strpos('ABCDEFG', deck) AS INTEGER) AS ordinal, COUNT(*) AS n
+FROM (SELECT substr(cabin, 1, 1) AS deck FROM passengers WHERE cabin IS NOT NULL AND length(cabin) > 0)
+WHERE deck IN ('A', 'B', 'C', 'D', 'E', 'F', 'G')
+GROUP BY deck
+"""
+PASSENGER_CROSS_COUNTS_SQL = """
+SELECT pclass, sex, n, n / SUM(n) OVER (PARTITION BY pclass) AS share
+FROM (SELECT pclass, sex, COUNT(*) AS n FROM passengers GROUP BY pclass, sex)
+"""
+PASSENGER_COLUMN_STATS_SQL = """
+SELECT 'age' AS column_name, COUNT(age) AS n, AVG(age) AS mean, quantile_cont(age, 0.5) AS median,
+       stddev_samp(age) AS sd, MAX(age) AS max FROM passengers
+UNION ALL
+SELECT 'fare', COUNT(fare), AVG(fare), quantile_cont(fare, 0.5), stddev_samp(fare), MAX(fare) FROM passengers
+"""
+SURVIVAL_AGE_TREND_SQL = """
+SELECT sex, COUNT(*) AS n,
+       CASE WHEN COUNT(*) >= 2 AND var_samp(age) > 0 THEN regr_slope(survived, age) END AS slope,
+       CASE WHEN COUNT(*) >= 2 AND var_samp(age) > 0 THEN regr_intercept(survived, age) END AS intercept,
+       CASE WHEN COUNT(*) >= 2 AND var_samp(age) > 0 AND var_samp(survived) > 0 THEN power(corr(survived, age), 2) END AS r2
+FROM passengers WHERE age IS NOT NULL GROUP BY sex
+"""

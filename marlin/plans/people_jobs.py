@@ -206,3 +206,11 @@ def people_tree_importances(spark: SparkSession, data_dir: str, n_trees: int = 5
         [(i + 1, name, float(v), i < 10) for i, (name, v) in enumerate(rows)],
         "rank int, feature string, importance double, selected boolean",
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the simpler record jobs return.
+PEOPLE_CLASS_BALANCE_SQL = """
+SELECT COUNT(*) AS n_records, COUNT(*) FILTER (WHERE poi) AS n_poi,
+       COUNT(*) FILTER (WHERE poi IS NOT TRUE) AS n_other FROM people
+"""
+PEOPLE_FIRST_ROWS_SQL = "SELECT person_id, name, poi FROM people ORDER BY person_id LIMIT 10"

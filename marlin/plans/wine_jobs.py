@@ -142,3 +142,25 @@ def wine_scatter_sample(spark: SparkSession, data_dir: str, n: int = 2000, seed:
 def wine_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density of alcohol against volatile acidity per quality grade on a 25 x 25 lattice."""
     return kde_2d(_wines(spark, data_dir), ["quality"], "alcohol", "volatile_acidity", n_grid=25, levels=2)
+
+
+# Reference SQL (DuckDB dialect) stating what the simpler wine jobs return.
+WINE_QUALITY_COUNTS_SQL = "SELECT quality, COUNT(*) AS n FROM wines GROUP BY quality"
+WINE_QUALITY_GROUP_SUMMARY_SQL = """
+SELECT quality_group, AVG(alcohol) AS mean_alcohol, AVG(ph) AS "mean_pH", AVG(fixed_acidity) AS mean_fixed_acidity,
+       AVG(volatile_acidity) AS mean_volatile_acidity, AVG(density) AS mean_density, COUNT(*) AS n
+FROM (SELECT *, CASE WHEN quality > 3 AND quality <= 4 THEN '(3,4]' WHEN quality > 4 AND quality <= 6 THEN '(4,6]'
+                     WHEN quality > 6 AND quality <= 9 THEN '(6,9]' END AS quality_group FROM wines)
+GROUP BY quality_group
+"""
+WINE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(MIN({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q1, "
+    f"quantile_cont({c}, 0.5) AS median, AVG({c}) AS mean, quantile_cont({c}, 0.75) AS q3, CAST(MAX({c}) AS DOUBLE) AS max "
+    f"FROM wines"
+    for c in MEASURES + ("quality",)
+)
+WINE_SUMMARY_CURVE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS y_column, quality, COUNT(*) AS n, AVG({c}) AS mean, quantile_cont({c}, 0.5) AS median, "
+    f"quantile_cont({c}, 0.9) AS q90 FROM wines GROUP BY quality"
+    for c in ("ph", "alcohol", "density")
+)
