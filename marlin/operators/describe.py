@@ -214,11 +214,11 @@ def kde(df: DataFrame, by: Sequence[str], value: str, grid: Sequence[float]) ->
         F.count("*").alias("n"), F.stddev_samp(value).alias("s")
     ).where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
     xs = F.array(*[F.lit(float(x)) for x in grid])
-    z = (F.col("x") - F.col(value)) / F.col("h")
-    contrib = vc.join(stats, list(by)).select(*by, "c", value, "h", "n", F.explode(xs).alias("x")).select(
-        *by, "x", (F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi)) / (F.col("n") * F.col("h"))).alias("k")
+    z = (F.col("__grid") - F.col(value)) / F.col("h")
+    contrib = vc.join(stats, list(by)).select(*by, "c", value, "h", "n", F.explode(xs).alias("__grid")).select(
+        *by, "__grid", (F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi)) / (F.col("n") * F.col("h"))).alias("k")
     )
-    return contrib.groupBy(*by, "x").agg(F.sum("k").alias("density"))
+    return contrib.groupBy(*by, "__grid").agg(F.sum("k").alias("density")).withColumnRenamed("__grid", "x")
 
 
 def kde_2d(df: DataFrame, by: Sequence[str], x: str, y: str, n_grid: int = 25, levels: int = 2) -> DataFrame:
