@@ -116,7 +116,10 @@ def poi_evaluate_holdout(spark: SparkSession, data_dir: str, n_iter: int = 3, se
 
 def poi_evaluate_pooled(spark: SparkSession, data_dir: str, n_splits: int = 10, seed: int = 42) -> DataFrame:
     """The chosen logistic chain refitted on each stratified split, all splits in one batched fit."""
-    return EV.pooled_logistic(poi_matrix(spark, data_dir), FEATURES, "person_id", CHOSEN_C, len(FEATURES), n_splits, 0.1, seed)
+    return EV.pooled_logistic(
+        poi_matrix(spark, data_dir), FEATURES, "person_id", CHOSEN_C, len(FEATURES), run_dir(spark, "poi_pooled_roles"),
+        n_splits, 0.1, seed,
+    )
 
 
 def poi_evaluate_fitted(spark: SparkSession, data_dir: str, n_splits: int = 20, seed: int = 42) -> DataFrame:
@@ -194,7 +197,9 @@ def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits
     if chosen == "logistic_regression":
         save_bundle(final, data, FEATURES, path)
     if chosen == "logistic_regression":
-        retest = EV.pooled_logistic(data, FEATURES, "person_id", CHOSEN_C, len(FEATURES), n_splits, 0.1, seed).first()
+        retest = EV.pooled_logistic(
+            data, FEATURES, "person_id", CHOSEN_C, len(FEATURES), run_dir(spark, "poi_identifier_roles"), n_splits, 0.1, seed
+        ).first()
     else:
         retest = EV.evaluate_pooled(data, candidates[chosen], "person_id", n_splits, 0.1, seed).first()
     out = [
