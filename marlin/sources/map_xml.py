@@ -49,13 +49,18 @@ ROOT_NAME = r"^\s*<([A-Za-z_][A-Za-z0-9_.:-]*)"
 
 
 def parse_elements(raw: DataFrame, xml_col: str = "xml") -> DataFrame:
-    """Add ``kind`` (root element name), ``well_formed`` and the parsed struct ``e``."""
+    """Add ``kind`` (root element name), ``well_formed`` and the parsed struct ``e``.
+
+    The parse is emitted through a one-element generator so that filters on
+    its result stay above it: the optimizer would otherwise copy ``from_xml``
+    into every pushed-down predicate and parse each row more than once.
+    """
     parsed = F.from_xml(F.col(xml_col), ELEMENT_SCHEMA, XML_OPTIONS)
     kind = F.regexp_extract(F.col(xml_col), ROOT_NAME, 1)
     return raw.select(
         "*",
         F.when(kind != "", kind).alias("kind"),
-        parsed.alias("e"),
+        F.explode(F.array(parsed)).alias("e"),
     ).withColumn(
         "well_formed",
         F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull() & F.col("kind").isNotNull(),
