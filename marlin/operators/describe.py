@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marlin.session import shared_dir
+
 _ALL = Window.unboundedPreceding
 _CUR = Window.currentRow
 
@@ -29,10 +31,35 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str, count: str | None
     return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(c.cast("bigint").alias("c"))
 
 
-def cumulative(vc: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add cum (rows up to and including this value) and n (group rows)."""
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(_ALL, _CUR)
-    return vc.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(Window.partitionBy(*by)))
+def cumulative(vc: DataFrame, by: Sequence[str], value: str, n_parts: int | None = None) -> DataFrame:
+    """Add cum (rows up to and including this value) and n (group rows).
+
+    The distinct values are range-partitioned on (group, value), so a group
+    with very many distinct values is spread over several tasks. Each task
+    accumulates within its slice; the slices' totals (one row per partition
+    and group) give each slice its starting offset. The sliced rows are
+    checkpointed so that totals and rows come from the same range assignment.
+    """
+    spark = vc.sparkSession
+    n_parts = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(b) for b in by]
+    sliced = vc.repartitionByRange(n_parts, *keys, F.col(value)).withColumn("__part", F.spark_partition_id())
+    local = sliced.withColumn(
+        "__lcum", F.sum("c").over(Window.partitionBy("__part", *by).orderBy(value).rowsBetween(_ALL, _CUR))
+    )
+    shared_dir(spark)
+    local = local.checkpoint(eager=True)
+    totals = local.groupBy("__part", *by).agg(F.sum("c").alias("__pt"))
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(_ALL, -1)
+    offsets = totals.select(
+        "__part", *[F.col(b).alias(f"__k{i}") for i, b in enumerate(by)],
+        F.coalesce(F.sum("__pt").over(before), F.lit(0)).alias("__off"),
+        F.sum("__pt").over(Window.partitionBy(*by)).alias("n"),
+    )
+    cond = [local["__part"] == offsets["__part"]] + [local[b].eqNullSafe(offsets[f"__k{i}"]) for i, b in enumerate(by)]
+    # one offset row per (partition, group) slice
+    joined = local.join(offsets, cond)
+    return joined.select(*[local[c] for c in vc.columns], (F.col("__off") + F.col("__lcum")).alias("cum"), "n")
 
 
 def _rank_value(value: str, rank: Column) -> Column:

@@ -181,3 +181,20 @@ def test_splits(spark):
         assert len(part) == 20
         assert sum(1 for r in part if r["label"] == 1.0) in (2, 3)
     assert sum(class_allotment({0: 7, 1: 3}, 4).values()) == 4
+
+
+def test_quantiles_of_a_hot_group_split_over_slices(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    hot = rng.normal(size=3000).round(4)
+    cold = rng.normal(size=40).round(4)
+    rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [(None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    vc = D.value_counts(df, ["g"], "x")
+    cum = D.cumulative(vc, ["g"], "x", n_parts=12)
+    assert cum.select("__part" if "__part" in cum.columns else F.lit(0)).count() == vc.count()
+    q = {r["g"]: r for r in D.exact_quantiles(df, ["g"], "x", {"q1": 0.25, "median": 0.5, "q9": 0.9}).collect()}
+    for g, vals in (("hot", hot), ("cold", cold), (None, np.array([1.0, 2.0]))):
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q9", 0.9)):
+            assert q[g][name] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
