@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marlin.functions.columns import seeded_unit
+from marlin.operators.ordering import positions
 
 
 def random_split(df: DataFrame, key: str, test_fraction: float, seed: int) -> DataFrame:
@@ -37,7 +38,8 @@ def stratified_splits(df: DataFrame, key: str, label: str, n_splits: int, test_f
     """(split_id, key) for the test rows of each of n_splits stratified holdouts.
 
     Rows are replicated once per split id, ranked by a seeded hash within
-    (split_id, class), and the first allotted rows of each class are kept.
+    (split_id, class) with range-sliced positions (a large class is spread over
+    several tasks), and the first allotted rows of each class are kept.
     """
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
     n = sum(sizes.values())
@@ -45,9 +47,8 @@ def stratified_splits(df: DataFrame, key: str, label: str, n_splits: int, test_f
     allot = class_allotment(sizes, test_size)
     quota = F.create_map(*[x for c, q in allot.items() for x in (F.lit(c), F.lit(q))])
     rep = df.select(key, label, F.explode(F.sequence(F.lit(1), F.lit(n_splits))).alias("split_id"))
-    h = F.xxhash64(F.lit(int(seed)), F.col("split_id"), F.col(key))
-    w = Window.partitionBy("split_id", label).orderBy(h, F.col(key))
-    ranked = rep.withColumn("r", F.row_number().over(w))
+    rep = rep.withColumn("__h", F.xxhash64(F.lit(int(seed)), F.col("split_id"), F.col(key)))
+    ranked = positions(rep, [F.col("__h"), F.col(key)], "r", by=["split_id", label]).drop("__h")
     return ranked.where(F.col("r") <= F.element_at(quota, F.col(label))).select(
         F.col("split_id").cast("int"), key, label
     )
