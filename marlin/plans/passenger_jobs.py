@@ -47,6 +47,11 @@ def survival_by_age_group_class(spark: SparkSession, data_dir: str) -> DataFrame
     return group_rate(p, ["age_group", "pclass"], "survived")
 
 
+def survival_by_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate by port of embarkation (missing port as its own group)."""
+    return group_rate(_passengers(spark, data_dir), ["embarked"], "survived")
+
+
 def survivor_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _passengers(spark, data_dir).withColumn("survivor", C.map_values("survived", {0: "no", 1: "yes"}))
     return value_counts(p, ["survivor"])
@@ -112,8 +117,8 @@ def chart_rows(passengers: DataFrame) -> DataFrame:
 
 def export_tsv(df: DataFrame, path: str) -> DataFrame:
     """Write one tab-separated file with a header; return it read back with the same types."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", "\t").csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).option("sep", "\t").csv(path)
+    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", "\t").option("escape", '"').csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", True).option("sep", "\t").option("escape", '"').csv(path)
 
 
 def passenger_chart_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +147,9 @@ FROM (SELECT CASE WHEN age > 0 AND age <= 16 THEN 'Children' WHEN age > 16 AND a
                   WHEN age > 40 AND age <= 90 THEN 'Seniors' END AS age_group, pclass, survived FROM passengers)
 GROUP BY age_group, pclass
 """
+SURVIVAL_BY_EMBARKED_SQL = (
+    "SELECT embarked, COUNT(*) AS n, AVG(survived) AS survival_rate FROM passengers GROUP BY embarked"
+)
 SURVIVOR_LABEL_COUNTS_SQL = """
 SELECT CASE survived WHEN 0 THEN 'no' WHEN 1 THEN 'yes' END AS survivor, COUNT(*) AS n
 FROM passengers GROUP BY 1

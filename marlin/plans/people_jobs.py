@@ -187,15 +187,31 @@ def export_csv(df: DataFrame, path: str, columns=EXPORT_COLUMNS, null_text: str
     """Write a UTF-8 CSV folder with a header in a fixed column order; return it read back as text."""
     df.select(*columns).write.mode("overwrite").option("header", True).option("nullValue", null_text).option(
         "encoding", "UTF-8"
-    ).csv(path)
+    ).option("escape", '"').csv(path)
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return df.sparkSession.read.schema(schema).option("header", True).option("nullValue", "\u0000").csv(path)
+    return df.sparkSession.read.schema(schema).option("header", True).option("escape", '"').option(
+        "nullValue", "\u0000"
+    ).csv(path)
 
 
 def people_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_csv(clean_dataset(spark, data_dir), run_dir(spark, "people_export_csv"))
 
 
+def people_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned dataset written as keyed JSON-lines records (label first) and read back typed."""
+    from pyspark.sql import types as T
+
+    from marlin.sources.files import read_keyed_records, write_keyed_records
+
+    clean = clean_dataset(spark, data_dir)
+    fields = [c for c in clean.columns if c not in ("person_id", "poi")]
+    path = run_dir(spark, "people_keyed_records")
+    write_keyed_records(clean, path, "person_id", "poi", fields)
+    schema = T.StructType([clean.schema["person_id"], clean.schema["poi"]] + [clean.schema[c] for c in fields])
+    return read_keyed_records(spark, path, schema)
+
+
 def people_tree_importances(spark: SparkSession, data_dir: str, n_trees: int = 500, seed: int = 42) -> DataFrame:
     """Randomised-tree impurity importances, ranked; ``selected`` marks the top ten."""
     from marlin.operators.models import tree_importances

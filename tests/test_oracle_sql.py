@@ -13,7 +13,7 @@ from marlin.plans import experiment_jobs, passenger_jobs, people_jobs, wine_jobs
 CASES = [
     (passenger_jobs, n) for n in (
         "survival_by_sex", "survival_by_class_sex", "survival_by_person_type", "survival_by_family",
-        "survival_by_age_group_class", "survivor_label_counts", "deck_counts", "passenger_cross_counts",
+        "survival_by_age_group_class", "survivor_label_counts", "survival_by_embarked", "deck_counts", "passenger_cross_counts",
         "passenger_column_stats", "survival_age_trend",
     )
 ] + [

@@ -121,3 +121,25 @@ def test_pca_spectrum(spark, odd):
     assert rows[-1]["cumulative_ratio"] == pytest.approx(1.0)
     ev = [r["explained_variance"] for r in rows]
     assert ev == sorted(ev, reverse=True)
+
+
+def test_keyed_records_round_trip(spark, odd):
+    back = PJ.people_keyed_records(spark, odd)
+    clean = PJ.clean_dataset(spark, odd)
+    assert back.exceptAll(clean.select(*back.columns)).count() == 0
+    assert clean.select(*back.columns).exceptAll(back).count() == 0
+    assert back.columns[:2] == ["person_id", "poi"]
+
+
+def test_delimited_round_trip(spark, tmp_path):
+    from marlin.sources.files import read_delimited
+
+    # made-up rows with a quote, a separator, a tab, non-ASCII text and a missing value
+    rows = [(1, 'say "hi"', 2.5), (2, "a,b", None), (3, "tab\there", 0.0), (4, "Nezudistraße", -1.0)]
+    schema = "id int, text string, x double"
+    df = spark.createDataFrame(rows, schema)
+    for sep in (",", "\t"):
+        path = str(tmp_path / f"out{ord(sep)}")
+        df.write.option("header", True).option("sep", sep).option("nullValue", "NA").option("escape", '"').csv(path)
+        back = read_delimited(spark, path, schema, sep=sep, null_text="NA")
+        assert sorted(back.collect()) == sorted(df.collect())
