@@ -23,6 +23,14 @@ def random_split(df: DataFrame, key: str, test_fraction: float, seed: int) -> Da
     return df.withColumn("split", F.when(u < test_fraction, F.lit("test")).otherwise(F.lit("train")))
 
 
+def random_split_roles(df: DataFrame, key: str, test_fraction: float, seed: int, n_iter: int) -> DataFrame:
+    """Rows of n_iter random splits at once, with split_id i and the role random_split(seed + i) gives."""
+    rep = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_iter - 1))).alias("split_id"))
+    h = F.xxhash64((F.lit(int(seed)) + F.col("split_id")).cast("int"), F.col(key))
+    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+    return rep.withColumn("role", F.when(u < test_fraction, F.lit("test")).otherwise(F.lit("train")))
+
+
 def class_allotment(sizes: dict, test_size: int) -> dict:
     """Test rows per class: floor or ceiling of test_size n_c / n, summing to test_size."""
     n = sum(sizes.values())

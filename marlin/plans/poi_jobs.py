@@ -110,8 +110,15 @@ def model_candidates() -> dict:
     }
 
 
+def batched_candidates() -> dict:
+    """Candidates that fit all splits together: the chosen logistic chain."""
+    return {"logistic_regression": lambda roles: EV.batched_logistic_predictions(roles, FEATURES, CHOSEN_C, len(FEATURES))}
+
+
 def poi_evaluate_holdout(spark: SparkSession, data_dir: str, n_iter: int = 3, seed: int = 42) -> DataFrame:
-    return EV.evaluate_holdout(poi_matrix(spark, data_dir), model_candidates(), "person_id", n_iter, 0.3, seed)
+    return EV.evaluate_holdout(
+        poi_matrix(spark, data_dir), model_candidates(), "person_id", n_iter, 0.3, seed, batched_candidates()
+    )
 
 
 def poi_evaluate_pooled(spark: SparkSession, data_dir: str, n_splits: int = 10, seed: int = 42) -> DataFrame:
@@ -189,7 +196,7 @@ def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits
     """Prepare records, compare four models, save the best by F1 and re-test it on stratified splits."""
     data = poi_matrix(spark, data_dir)
     candidates = model_candidates()
-    comparison = EV.evaluate_holdout(data, candidates, "person_id", n_iter, 0.3, seed)
+    comparison = EV.evaluate_holdout(data, candidates, "person_id", n_iter, 0.3, seed, batched_candidates())
     rows = {r["model"]: r for r in comparison.collect()}
     chosen = max(sorted(rows), key=lambda m: rows[m]["f1"])
     path = run_dir(spark, "poi_identifier")
