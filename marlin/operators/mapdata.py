@@ -49,9 +49,14 @@ def current_elements(raw: DataFrame, kinds=KINDS) -> DataFrame:
     Columns: kind, id, extract, line_no, e (parsed element of the winning row),
     n_versions (distinct non-NULL versions seen).
     """
-    parsed = parse_elements(raw).where(F.col("well_formed") & F.col("kind").isin(*kinds))
+    return current_from_parsed(parse_elements(raw), kinds)
+
+
+def current_from_parsed(parsed: DataFrame, kinds=KINDS) -> DataFrame:
+    """current_elements over rows already parsed by ``parse_elements``."""
+    ok = parsed.where(F.col("well_formed") & F.col("kind").isin(*kinds))
     return (
-        parsed.withColumn("id", attr("id").try_cast("bigint"))
+        ok.withColumn("id", attr("id").try_cast("bigint"))
         .groupBy("kind", "id")
         .agg(
             F.max_by(F.struct("extract", "line_no", "e"), version_order()).alias("w"),

@@ -6,6 +6,7 @@ the newest version of each element before shaping or counting anything.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +55,22 @@ def map_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shred_map_to(raw: DataFrame, out_dir: str) -> DataFrame:
     """Parse, clean and write the five map tables under out_dir, replacing earlier ones.
 
-    Rows that are not well-formed go to ``out_dir/rejected``. The current
-    elements are written once and every table is shaped from that copy, so the
-    XML is parsed a single time. Returns (table_name, row_count) of what was
+    Rows that are not well-formed go to ``out_dir/rejected``. The parse is
+    kept for its two uses, and the current elements are written once so that
+    every table is shaped from that copy: the XML is parsed a single time. Returns (table_name, row_count) of what was
     written.
     """
     spark = raw.sparkSession
-    parsed = parse_elements(raw)
-    parsed.where(~F.col("well_formed")).select("extract", "line_no", "xml").write.mode("overwrite").parquet(
-        f"{out_dir}/rejected"
-    )
-    stage = f"{out_dir}/_current"
-    M.current_elements(raw).write.mode("overwrite").parquet(stage)
+    # one parse feeds both the set-aside rows and the current elements
+    parsed = parse_elements(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where(~F.col("well_formed")).select("extract", "line_no", "xml").write.mode("overwrite").parquet(
+            f"{out_dir}/rejected"
+        )
+        stage = f"{out_dir}/_current"
+        M.current_from_parsed(parsed).write.mode("overwrite").parquet(stage)
+    finally:
+        parsed.unpersist()
     current = spark.read.parquet(stage)
     counts = []
     for name, df in M.shape_map_tables(current).items():
