@@ -251,7 +251,7 @@ def kde(df: DataFrame, by: Sequence[str], value: str, grid: Sequence[float]) ->
 def kde_2d(df: DataFrame, by: Sequence[str], x: str, y: str, n_grid: int = 25, levels: int = 2) -> DataFrame:
     """Two-dimensional Gaussian density per group on an n_grid x n_grid lattice.
 
-    Bandwidth per axis is the normal reference rule 4 * 1.06 min(sd, IQR/1.34)
+    Bandwidth per axis is the normal-distribution rule of thumb 4 * 1.06 min(sd, IQR/1.34)
     n^(-1/5), used with a kernel of standard deviation h/4 (as in MASS::kde2d).
     The lattice spans each group's range. ``level`` cuts the density range into
     ``levels`` equal bands for contour drawing.

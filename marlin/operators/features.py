@@ -58,14 +58,14 @@ def _lit_array(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _dimension(df: DataFrame, features: str) -> int:
+def dimension(df: DataFrame, features: str) -> int:
     row = df.select(F.max(F.array_size(features)).alias("d")).first()
     return int(row["d"] or 0)
 
 
 def fit_minmax(df: DataFrame, features: str = "features", d: int | None = None) -> tuple[list, list]:
     """Per-position minimum and maximum of an array column."""
-    d = _dimension(df, features) if d is None else d
+    d = dimension(df, features) if d is None else d
     row = df.agg(
         F.array(*[F.min(F.col(features)[i]) for i in range(d)]).alias("lo"),
         F.array(*[F.max(F.col(features)[i]) for i in range(d)]).alias("hi"),
@@ -91,7 +91,7 @@ def minmax_scale(df: DataFrame, features: str = "features") -> DataFrame:
 
 def fit_standard(df: DataFrame, features: str = "features", d: int | None = None) -> tuple[list, list]:
     """Per-position mean and population standard deviation."""
-    d = _dimension(df, features) if d is None else d
+    d = dimension(df, features) if d is None else d
     row = df.agg(
         F.array(*[F.avg(F.col(features)[i]) for i in range(d)]).alias("m"),
         F.array(*[F.stddev_pop(F.col(features)[i]) for i in range(d)]).alias("s"),
@@ -114,7 +114,7 @@ def standard_scale(df: DataFrame, features: str = "features") -> DataFrame:
     return apply_standard(df, m, s, features)
 
 
-def _f_from_class_stats(cs: str, k: Column | None = None) -> Column:
+def f_from_class_stats(cs: str, k: Column | None = None) -> Column:
     """F score from an array of per-class (n, m, ss) structs, ss the within-class squares."""
     n = F.aggregate(cs, F.lit(0.0), lambda a, x: a + x["n"])
     mean = F.aggregate(cs, F.lit(0.0), lambda a, x: a + x["n"] * x["m"]) / n
@@ -141,7 +141,7 @@ def anova_f_dense(df: DataFrame, names: Sequence[str], label: str = "label", fea
         F.coalesce(F.var_samp("x") * (F.count("x") - 1), F.lit(0.0)).alias("ss"),
     )
     per_feature = per_class.groupBy("feature").agg(F.collect_list(F.struct("n", "m", "ss")).alias("cs"))
-    return per_feature.select("feature", _f_from_class_stats("cs").alias("f_score"))
+    return per_feature.select("feature", f_from_class_stats("cs").alias("f_score"))
 
 
 def anova_f_sparse(entries: DataFrame, class_sizes: dict, term: str = "term", cls: str = "cls",
@@ -167,7 +167,7 @@ def anova_f_sparse(entries: DataFrame, class_sizes: dict, term: str = "term", cl
         m = F.col(f"s1_{i}") / F.lit(n_c)
         ss = F.greatest(F.col(f"s2_{i}") - F.col(f"s1_{i}") * F.col(f"s1_{i}") / F.lit(n_c), F.lit(0.0))
         structs.append(F.struct(F.lit(n_c).alias("n"), m.alias("m"), ss.alias("ss")))
-    return per_term.select(term, _f_from_class_stats(F.array(*structs)).alias("f_score"))
+    return per_term.select(term, f_from_class_stats(F.array(*structs)).alias("f_score"))
 
 
 def select_k_best(scores: DataFrame, k: int, name: str = "feature", score: str = "f_score") -> DataFrame:
@@ -192,7 +192,7 @@ def covariance_spectrum(df: DataFrame, features: str = "features") -> np.ndarray
     The d(d+1)/2 covariances come from one aggregate; only that matrix reaches
     the driver.
     """
-    d = _dimension(df, features)
+    d = dimension(df, features)
     x = [F.col(features)[i] for i in range(d)]
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     row = df.agg(*[F.covar_samp(x[i], x[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()

@@ -53,7 +53,7 @@ def stroop_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the experiment jobs return.
+# SQL (DuckDB dialect) stating what the experiment jobs return.
 CHOPSTICK_MEAN_EFFICIENCY_SQL = """
 SELECT chopstick_length, COUNT(food_pinching_efficiency) AS n, AVG(food_pinching_efficiency) AS mean_efficiency
 FROM trials GROUP BY chopstick_length

@@ -125,7 +125,7 @@ def passenger_chart_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tsv(chart_rows(_passengers(spark, data_dir)), run_dir(spark, "passenger_chart_tsv"))
 
 
-# Reference SQL (DuckDB dialect) stating what the simpler passenger jobs return.
+# SQL (DuckDB dialect) stating what the simpler passenger jobs return.
 SURVIVAL_BY_SEX_SQL = "SELECT sex, COUNT(*) AS n, AVG(survived) AS survival_rate FROM passengers GROUP BY sex"
 SURVIVAL_BY_CLASS_SEX_SQL = (
     "SELECT pclass, sex, COUNT(*) AS n, AVG(survived) AS survival_rate FROM passengers GROUP BY pclass, sex"

@@ -224,7 +224,7 @@ def people_tree_importances(spark: SparkSession, data_dir: str, n_trees: int = 5
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the simpler record jobs return.
+# SQL (DuckDB dialect) stating what the simpler record jobs return.
 PEOPLE_CLASS_BALANCE_SQL = """
 SELECT COUNT(*) AS n_records, COUNT(*) FILTER (WHERE poi) AS n_poi,
        COUNT(*) FILTER (WHERE poi IS NOT TRUE) AS n_other FROM people

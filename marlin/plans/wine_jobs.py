@@ -144,7 +144,7 @@ def wine_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return kde_2d(_wines(spark, data_dir), ["quality"], "alcohol", "volatile_acidity", n_grid=25, levels=2)
 
 
-# Reference SQL (DuckDB dialect) stating what the simpler wine jobs return.
+# SQL (DuckDB dialect) stating what the simpler wine jobs return.
 WINE_QUALITY_COUNTS_SQL = "SELECT quality, COUNT(*) AS n FROM wines GROUP BY quality"
 WINE_QUALITY_GROUP_SUMMARY_SQL = """
 SELECT quality_group, AVG(alcohol) AS mean_alcohol, AVG(ph) AS "mean_pH", AVG(fixed_acidity) AS mean_fixed_acidity,

@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-import map_reference as R
+import map_brute_force as R
 from conftest import rows_of
 from marlin.plans import map_jobs as J
 
