@@ -205,3 +205,89 @@ def quality_report(rows):
         if key in vmax and (v is None or v < vmax[key]):
             out[e][3] += 1
     return [(e, p["n_rows"], p["n_rows"] - len(p["lines"]), *out[e]) for e, p in per.items()]
+
+
+def raw_tag_rows(cur, kinds):
+    return [(k, i, t.get("k"), t.get("v")) for (k, i), (el, *_r) in cur.items() if k in kinds for t in el.findall("tag")]
+
+
+def postcodes(cur):
+    n, els = Counter(), defaultdict(set)
+    for k, i, key, v in raw_tag_rows(cur, ("node", "way")):
+        if key == "addr:postcode":
+            n[v] += 1
+            els[v].add((k, i))
+    return [(v, n[v], len(els[v])) for v in n]
+
+
+def name_pairs(cur):
+    out = []
+    for (k, i), (el, *_r) in cur.items():
+        if k != "node":
+            continue
+        tags = el.findall("tag")
+        for a in (t for t in tags if t.get("k") == "name"):
+            for b in (t for t in tags if t.get("k") == "name:en"):
+                out.append((i, a.get("v"), b.get("v"), a.get("v") == b.get("v")))
+    return out
+
+
+def foreign_names(cur):
+    c = Counter((k, key) for k, _i, key, _v in raw_tag_rows(cur, ("node", "way")) if key.startswith("name:") and key != "name:en")
+    return [(k, key, n) for (k, key), n in c.items()]
+
+
+def alias_dedupe(cur):
+    out = []
+    for (k, i), (el, *_r) in cur.items():
+        if k != "node":
+            continue
+        tags = [(t.get("k"), t.get("v")) for t in el.findall("tag")]
+        en = {v for key, v in tags if key == "name:en"}
+        out += [(i, key, v) for key, v in tags if not (key == "name" and v in en)]
+    return out
+
+
+def street_types(cur):
+    c = Counter()
+    for _i, key, v, typ in tag_rows(cur, "node", True):
+        if typ == "addr" and key == "street" and v is not None:
+            m = re.search(r"(\S+)\s*$", v)
+            if m:
+                c[m.group(1)] += 1
+    return list(c.items())
+
+
+WHOLE = re.compile(r"[+-]?[0-9]+")
+DEC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+TS = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z")
+
+
+def violations(rows):
+    seen = {}
+    for e, l, x in rows:
+        seen.setdefault((e, l), x)
+    out = set()
+    rules = {"id": WHOLE, "lat": DEC, "lon": DEC, "user": None, "uid": WHOLE, "version": WHOLE, "changeset": WHOLE, "timestamp": TS}
+    for (e, l), x in seen.items():
+        el = parse(x)
+        if el is None:
+            out.add((e, l, None, "*", "malformed"))
+            continue
+        for a, pat in rules.items():
+            if a in ("lat", "lon") and el.tag != "node":
+                continue
+            v = el.get(a)
+            if v is None:
+                out.add((e, l, el.tag, a, "missing"))
+            elif (pat is None and v == "") or (pat is not None and not pat.fullmatch(v)):
+                out.add((e, l, el.tag, a, "bad_type"))
+        for child, attrs in (("tag", (("k", None), ("v", None))), ("nd", (("ref", WHOLE),))):
+            for c in el.findall(child):
+                for a, pat in attrs:
+                    v = c.get(a)
+                    if v is None:
+                        out.add((e, l, el.tag, f"{child}.{a}", "missing"))
+                    elif (pat is None and v == "") or (pat is not None and not pat.fullmatch(v)):
+                        out.add((e, l, el.tag, f"{child}.{a}", "bad_type"))
+    return list(out)

@@ -167,3 +167,15 @@ def test_merge_in_any_order_gives_same_table(spark, tmp_path_factory):
     t2 = merge_current_versions(raw.where("line_no = 1"), t1, base + "/v2")
     assert rows_of(current_versions_view(t2).collect()) == whole
     assert [r for r in whole if r[0] == "node"][0][2] == 2
+
+
+def test_audits(spark, odd, cur):
+    assert rows_of(J.audit_postcodes(spark, odd).collect()) == rows_of(R.postcodes(cur))
+    assert rows_of(J.audit_name_pairs(spark, odd).collect()) == rows_of(R.name_pairs(cur))
+    assert rows_of(J.audit_foreign_names(spark, odd).collect()) == rows_of(R.foreign_names(cur))
+    assert rows_of(J.dedupe_alias_names(spark, odd).collect()) == rows_of(R.alias_dedupe(cur))
+    assert rows_of(J.street_types(spark, odd).collect()) == rows_of(R.street_types(cur))
+
+
+def test_validation_on_extract_rows(spark, odd, raw_rows):
+    assert rows_of(J.map_validate_elements(spark, odd).collect()) == rows_of(R.violations(raw_rows))

@@ -143,3 +143,30 @@ def test_delimited_round_trip(spark, tmp_path):
         df.write.option("header", True).option("sep", sep).option("nullValue", "NA").option("escape", '"').csv(path)
         back = read_delimited(spark, path, schema, sep=sep, null_text="NA")
         assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_anova_and_scaling_on_records(spark, odd):
+    import numpy as np
+
+    m = PJ.people_feature_matrix(spark, odd).collect()
+    X = np.array([r["features"] for r in m])
+    y = np.array([r["label"] for r in m])
+    got = {r["feature"]: r["f_score"] for r in PJ.people_anova_f(spark, odd).collect()}
+    for j, name in enumerate(PJ.FEATURES):
+        groups = [X[y == c, j] for c in np.unique(y)]
+        mean = X[:, j].mean()
+        ssb = sum(len(g) * (g.mean() - mean) ** 2 for g in groups)
+        ssw = sum(((g - g.mean()) ** 2).sum() for g in groups)
+        k, n = len(groups), len(y)
+        want = None if ssw == 0 else (ssb / (k - 1)) / (ssw / (n - k))
+        assert (got[name] is None) == (want is None) and (want is None or got[name] == pytest.approx(want, rel=1e-9))
+    top = [r["feature"] for r in PJ.people_select_k_best(spark, odd).orderBy("rank").collect()]
+    assert top == sorted(got, key=lambda f: (got[f] is None, -(got[f] or 0), f))[:10]
+    mm = np.array([r["features"] for r in PJ.people_minmax_scale(spark, odd).orderBy("person_id").collect()])
+    Xs = np.array([r["features"] for r in sorted(m, key=lambda r: r["person_id"])])
+    span = Xs.max(0) - Xs.min(0)
+    want = np.where(span == 0, 0.0, (Xs - Xs.min(0)) / np.where(span == 0, 1, span))
+    assert np.allclose(mm, want)
+    st = np.array([r["features"] for r in PJ.people_standard_scale(spark, odd).orderBy("person_id").collect()])
+    sd = Xs.std(0)
+    assert np.allclose(st, np.where(sd == 0, 0.0, (Xs - Xs.mean(0)) / np.where(sd == 0, 1, sd)))
