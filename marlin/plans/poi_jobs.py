@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marlin.operators import evaluate as EV
-from marlin.operators import features as FE
 from marlin.operators import models as MD
 from marlin.operators.splits import random_split, stratified_splits
 from marlin.plans.people_jobs import FEATURES, clean_dataset, feature_matrix

@@ -12,16 +12,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     When the session does not name one, a folder under the warehouse
     directory is registered as the checkpoint directory, so lineage cuts and
-    written tables land on the same storage as managed tables.
+    written tables land on the same storage as managed tables. The folder is
+    also registered with the SparkContext so that ``checkpoint()`` can use it.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         d = warehouse.rstrip("/") + "/_marlin_checkpoints"
-        spark.sparkContext.setCheckpointDir(d)
         spark.conf.set("spark.checkpoint.dir", d)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
