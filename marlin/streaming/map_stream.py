@@ -8,15 +8,18 @@ restarted at any point without losing or repeating rows.
   by a streaming ``dropDuplicates`` on the edit key (kind, id, version, uid),
   whose keys live in the fault-tolerant state store; a streaming aggregate per
   uid then keeps edit counts and first/last edit times.
-* ``start_map_load``: each micro-batch is merged into a snapshot of the newest
-  version of every element, and the five map tables are shaped from that
-  snapshot. Snapshots and tables are written under the batch id, so a batch
-  that is replayed after a failure overwrites its own output and nothing else;
-  a commit row is written last and readers take the newest committed batch.
+* ``start_map_load``: the newest version of every element is kept in one
+  table partitioned by a hash bucket of (kind, id). Each micro-batch merges its
+  rows into only the buckets it touches: the merged buckets are staged under
+  the batch id and then swapped in with dynamic partition overwrite. The merge
+  keeps the highest version, so replaying a batch after a failure gives the
+  same table, and a late older version changes nothing. The five map tables
+  are shaped from this table when read, so they always reflect it exactly.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,8 +77,8 @@ def read_contributor_counts(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def merge_batch(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Newest version of each element over the previous snapshot and this batch's rows."""
+def merge_batch(batch: DataFrame, previous: DataFrame | None, n_buckets: int) -> DataFrame:
+    """Newest version of each element over stored rows and this batch's rows, with its bucket."""
     parsed = parse_elements(batch).where(F.col("well_formed") & F.col("kind").isin(*KINDS))
     cand = parsed.select(
         "kind", attr("id").try_cast("bigint").alias("id"), "extract", "line_no", "e",
@@ -90,29 +93,51 @@ def merge_batch(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
     )
     return merged.select(
-        "kind", "id", "w.extract", "w.line_no", "w.e", F.array_size("versions").cast("bigint").alias("n_versions"), "versions"
+        "kind", "id", "w.extract", "w.line_no", "w.e",
+        F.array_size("versions").cast("bigint").alias("n_versions"), "versions",
+        element_bucket(n_buckets).alias("bucket"),
     )
 
 
+def element_bucket(n_buckets: int):
+    return F.pmod(F.xxhash64(F.col("kind"), F.col("id")), F.lit(n_buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def start_map_load(spark: SparkSession, source: str, checkpoint: str, out_dir: str, available_now: bool = True,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the five map tables current under ``out_dir`` as extract rows arrive."""
+                   max_files_per_trigger: int | None = None, n_buckets: int = 64) -> StreamingQuery:
+    """Keep the current-elements table (and so the five map tables) under ``out_dir`` up to date."""
+    table = f"{out_dir}/current"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_elements(batch)
-        parsed.where(~F.col("well_formed")).select("extract", "line_no", "xml").write.mode("overwrite").parquet(
-            f"{out_dir}/rejected/batch_id={batch_id}"
-        )
-        previous = latest_commit(spark, out_dir, before=batch_id)
-        prev_state = None if previous is None else spark.read.parquet(f"{out_dir}/state/batch_id={previous}")
-        state_path = f"{out_dir}/state/batch_id={batch_id}"
-        merge_batch(batch, prev_state).write.mode("overwrite").parquet(state_path)
-        current = spark.read.parquet(state_path)
-        for name, df in M.shape_map_tables(current).items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/tables/batch_id={batch_id}/{name}")
-        spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
-            f"{out_dir}/commits/batch_id={batch_id}"
-        )
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed = parse_elements(batch)
+            parsed.where(~F.col("well_formed")).select("extract", "line_no", "xml").write.mode("overwrite").parquet(
+                f"{out_dir}/rejected/batch_id={batch_id}"
+            )
+            keys = parsed.where(F.col("well_formed") & F.col("kind").isin(*KINDS)).select(
+                "kind", attr("id").try_cast("bigint").alias("id")
+            )
+            # the touched buckets: at most n_buckets numbers
+            touched = [r["bucket"] for r in keys.select(element_bucket(n_buckets).alias("bucket")).distinct().collect()]
+            if not touched:
+                return
+            previous = None
+            if _exists(spark, table):
+                previous = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+            stage = f"{out_dir}/staging/batch_id={batch_id}"
+            merge_batch(batch, previous, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(stage)
+            spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "bucket"
+            ).parquet(table)
+        finally:
+            batch.unpersist()
 
     writer = read_extract_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint
@@ -120,28 +145,19 @@ def start_map_load(spark: SparkSession, source: str, checkpoint: str, out_dir: s
     return _trigger(writer, available_now).start()
 
 
-def latest_commit(spark: SparkSession, out_dir: str, before: int | None = None) -> int | None:
-    """The newest batch (below ``before``, if given) whose tables were completely written, or None."""
-    try:
-        commits = spark.read.parquet(f"{out_dir}/commits")
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        row = commits.agg(F.max("batch_id").alias("b")).first()
-    except Exception:
-        return None
-    return None if row is None or row["b"] is None else int(row["b"])
+def current_elements_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The maintained newest version of every element."""
+    return spark.read.parquet(f"{out_dir}/current")
 
 
 def current_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One of the five maintained tables as of the newest committed batch."""
-    b = latest_commit(spark, out_dir)
-    if b is None:
-        raise FileNotFoundError(f"no committed batch under {out_dir}")
-    return spark.read.parquet(f"{out_dir}/tables/batch_id={b}/{name}")
+    """One of the five map tables, shaped from the maintained current-elements table."""
+    return M.shape_map_tables(current_elements_table(spark, out_dir))[name]
 
 
 def table_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    frames = [current_table(spark, out_dir, n).select(F.lit(n).alias("table_name"), F.count("*").alias("row_count")) for n in TABLES]
+    tables = M.shape_map_tables(current_elements_table(spark, out_dir))
+    frames = [tables[n].select(F.lit(n).alias("table_name"), F.count("*").alias("row_count")) for n in TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
