@@ -86,16 +86,17 @@ def merge_batch(batch: DataFrame, previous: DataFrame | None, n_buckets: int) ->
     )
     if previous is not None:
         cand = cand.unionByName(previous.select("kind", "id", "extract", "line_no", "e", "versions"))
+    # one shuffle by bucket: the aggregate below reuses it and each task writes whole buckets
+    cand = cand.withColumn("bucket", element_bucket(n_buckets)).repartition(n_buckets, "bucket")
     v = F.col("e._version").try_cast("int")
     order = F.struct(v.isNotNull(), v, F.col("extract"), F.col("line_no"))
-    merged = cand.groupBy("kind", "id").agg(
+    merged = cand.groupBy("bucket", "kind", "id").agg(
         F.max_by(F.struct("extract", "line_no", "e"), order).alias("w"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
     )
     return merged.select(
         "kind", "id", "w.extract", "w.line_no", "w.e",
-        F.array_size("versions").cast("bigint").alias("n_versions"), "versions",
-        element_bucket(n_buckets).alias("bucket"),
+        F.array_size("versions").cast("bigint").alias("n_versions"), "versions", "bucket",
     )
 
 
