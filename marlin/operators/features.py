@@ -9,14 +9,21 @@ feature, as MLlib's own estimators do. ANOVA F scores are computed per
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marlin.functions.columns import safe_ratio
 
+# Ship this module's functions with the tasks, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def add_sums(df: DataFrame, sums: dict[str, Sequence[str]]) -> DataFrame:
     """New columns each the sum of listed columns; any NULL part gives NULL."""
@@ -186,19 +193,59 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     return counts.select(label, "n", (inv / F.avg(inv).over(Window.partitionBy())).alias("weight"))
 
 
-def covariance_spectrum(df: DataFrame, features: str = "features") -> np.ndarray:
-    """Eigenvalues, largest first, of the sample covariance of an array column.
+def _moment_partials(features: str, d: int):
+    """Per-partition count, mean and centred scatter matrix of an array column."""
+
+    def run(batches):
+        n, mean, m2 = 0, np.zeros(d), np.zeros((d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.stack(pdf[features].to_numpy()).astype(float)
+            nb, mb = len(X), X.mean(axis=0)
+            cb = (X - mb).T @ (X - mb)
+            tot = n + nb
+            delta = mb - mean
+            m2 = m2 + cb + np.outer(delta, delta) * (n * nb / tot)
+            mean = mean + delta * (nb / tot)
+            n = tot
+        if n:
+            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+    return run
+
+
+MOMENTS_SCHEMA = T.StructType([
+    T.StructField("n", T.LongType()),
+    T.StructField("mean", T.ArrayType(T.DoubleType())),
+    T.StructField("m2", T.ArrayType(T.DoubleType())),
+])
 
-    The d(d+1)/2 covariances come from one aggregate; only that matrix reaches
-    the driver.
+
+def covariance(df: DataFrame, features: str = "features", d: int | None = None) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, mean, sample covariance) of an array column.
+
+    Each partition forms its count, mean and centred scatter matrix with one
+    NumPy product per Arrow batch; only one (d + d^2)-number row per partition
+    reaches the driver, where the partials are combined with the pairwise
+    update of Chan, Golub and LeVeque.
     """
-    d = dimension(df, features)
-    x = [F.col(features)[i] for i in range(d)]
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    row = df.agg(*[F.covar_samp(x[i], x[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
-    cov = np.zeros((d, d))
-    for i, j in pairs:
-        v = row[f"c{i}_{j}"]
-        cov[i, j] = cov[j, i] = 0.0 if v is None else v
+    d = dimension(df, features) if d is None else d
+    parts = df.select(features).mapInPandas(_moment_partials(features, d), MOMENTS_SCHEMA).collect()
+    n, mean, m2 = 0, np.zeros(d), np.zeros((d, d))
+    for r in parts:
+        nb, mb, cb = r["n"], np.array(r["mean"]), np.array(r["m2"]).reshape(d, d)
+        tot = n + nb
+        delta = mb - mean
+        m2 = m2 + cb + np.outer(delta, delta) * (n * nb / tot)
+        mean = mean + delta * (nb / tot)
+        n = tot
+    cov = m2 / (n - 1) if n > 1 else np.zeros((d, d))
+    return n, mean, cov
+
+
+def covariance_spectrum(df: DataFrame, features: str = "features") -> np.ndarray:
+    """Eigenvalues, largest first, of the sample covariance of an array column."""
+    _n, _mean, cov = covariance(df, features)
     eig = np.linalg.eigvalsh(cov)[::-1]
     return np.clip(eig, 0.0, None)

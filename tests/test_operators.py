@@ -198,3 +198,15 @@ def test_quantiles_of_a_hot_group_split_over_slices(spark):
     for g, vals in (("hot", hot), ("cold", cold), (None, np.array([1.0, 2.0]))):
         for name, p in (("q1", 0.25), ("median", 0.5), ("q9", 0.9)):
             assert q[g][name] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+
+
+def test_covariance_combines_partitions(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    X = rng.normal(loc=1e6, scale=3.0, size=(500, 4))
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(X)], "id int, features array<double>")
+    n, mean, cov = FE.covariance(df.repartition(7), "features")
+    assert n == 500
+    assert np.allclose(mean, X.mean(axis=0))
+    assert np.allclose(cov, np.cov(X, rowvar=False), rtol=1e-9, atol=1e-9)
