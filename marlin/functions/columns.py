@@ -75,18 +75,19 @@ def zero_if_missing(c) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(d)
 
 
-def right_closed_cut(c, edges: Sequence[float], labels: Sequence[str]) -> Column:
+def right_closed_cut(c, edges: Sequence[float], labels: Sequence[str], include_lowest: bool = False) -> Column:
     """Label of the right-closed bin (edges[i], edges[i+1]] holding c.
 
-    Values at or below the lowest edge, above the highest edge, or NULL give
-    NULL.
+    Values above the highest edge, NULL, or at or below the lowest edge give
+    NULL; with include_lowest the lowest edge itself falls in the first bin.
     """
     if len(labels) != len(edges) - 1:
         raise ValueError("need one label per bin")
     c = col_of(c)
     expr = None
-    for lo, hi, lab in zip(edges[:-1], edges[1:], labels):
-        cond = (c > F.lit(lo)) & (c <= F.lit(hi))
+    for i, (lo, hi, lab) in enumerate(zip(edges[:-1], edges[1:], labels)):
+        low_ok = (c >= F.lit(lo)) if (include_lowest and i == 0) else (c > F.lit(lo))
+        cond = low_ok & (c <= F.lit(hi))
         expr = F.when(cond, F.lit(lab)) if expr is None else expr.when(cond, F.lit(lab))
     return expr.otherwise(F.lit(None).cast("string"))
 

@@ -57,3 +57,22 @@ def unpivot_columns(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()
                     value: str = "value") -> DataFrame:
     """Long form (keep..., name, value) of the listed numeric columns, values as doubles."""
     return df.unpivot(list(keep), [F.col(c).cast("double").alias(c) for c in cols], name, value)
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows missing any of the named columns (all columns when subset is None)."""
+    return df.na.drop(how="any", subset=list(subset) if subset else None)
+
+
+def cross_counts_wide(df: DataFrame, row: str, col: str, levels: Sequence) -> DataFrame:
+    """Two-way counts with one column per listed level of `col` (explicit levels: no extra pass)."""
+    return df.groupBy(row).pivot(col, list(levels)).agg(F.count(F.lit(1))).na.fill(0, subset=[str(v) for v in levels])
+
+
+def mean_ci(df: DataFrame, by: Sequence[str], value: str, z: float = 1.959964) -> DataFrame:
+    """Group mean with a normal-approximation interval mean -/+ z sd / sqrt(n)."""
+    agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
+        F.count("*").alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd")
+    )
+    half = F.lit(z) * F.col("sd") / F.sqrt("n")
+    return agg.select(*by, "n", "mean", (F.col("mean") - half).alias("ci_low"), (F.col("mean") + half).alias("ci_high"))

@@ -70,6 +70,11 @@ def remove_non_persons(records: DataFrame, totals: Sequence[str] = ("TOTAL",), b
     return records.where(keep)
 
 
+def remove_keys(records: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Drop the records whose key is listed; listed keys that match nothing are ignored."""
+    return records.join(keys.select(key).distinct(), key, "left_anti")
+
+
 def flag_watchlist(records: DataFrame, watchlist: DataFrame) -> DataFrame:
     """on_watchlist and watch_flag per record, matching trimmed lower-case addresses."""
     addr = F.lower(F.trim("address"))

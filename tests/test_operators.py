@@ -210,3 +210,32 @@ def test_covariance_combines_partitions(spark):
     assert n == 500
     assert np.allclose(mean, X.mean(axis=0))
     assert np.allclose(cov, np.cov(X, rowvar=False), rtol=1e-9, atol=1e-9)
+
+
+def test_cut_include_lowest(spark):
+    df = spark.createDataFrame([(x,) for x in (3.0, 4.0, 6.0, 9.0)], "x double")
+    labels = C.interval_labels((3, 4, 6, 9))
+    assert labels == ["(3,4]", "(4,6]", "(6,9]"]
+    plain = [r[0] for r in df.select(C.right_closed_cut("x", (3, 4, 6, 9), labels)).collect()]
+    lowest = [r[0] for r in df.select(C.right_closed_cut("x", (3, 4, 6, 9), labels, include_lowest=True)).collect()]
+    assert plain == [None, "(3,4]", "(4,6]", "(6,9]"]
+    assert lowest == ["(3,4]", "(3,4]", "(4,6]", "(6,9]"]
+
+
+def test_small_aggregates(spark):
+    from marlin.operators.aggregate import cross_counts_wide, drop_missing, mean_ci
+
+    df = spark.createDataFrame(
+        [(1, "male", 1.0), (1, "female", None), (2, "male", 3.0), (2, "male", 5.0)], "pclass int, sex string, v double"
+    )
+    assert drop_missing(df, ["v"]).count() == 3 and drop_missing(df).count() == 3
+    wide = {r["pclass"]: (r["female"], r["male"]) for r in cross_counts_wide(df, "pclass", "sex", ["female", "male"]).collect()}
+    assert wide == {1: (1, 1), 2: (0, 2)}
+    ci = {r["pclass"]: r for r in mean_ci(df, ["pclass"], "v").collect()}
+    assert ci[2]["mean"] == 4.0 and ci[2]["ci_low"] == pytest.approx(4.0 - 1.959964 * math.sqrt(2) / math.sqrt(2))
+
+
+def test_remove_keys(spark):
+    records = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "person_id long, name string")
+    keys = spark.createDataFrame([(2,), (2,), (99,)], "person_id long")
+    assert sorted(r["person_id"] for r in RC.remove_keys(records, keys, "person_id").collect()) == [1, 3]
