@@ -123,3 +123,30 @@ def bootstrap_rate_ci(df: DataFrame, by: Sequence[str], outcome: str, reps: int
         F.least(F.col("ci.lo"), F.col("rate")).alias("ci_low"),
         F.greatest(F.col("ci.hi"), F.col("rate")).alias("ci_high"),
     )
+
+
+def trend_band(df: DataFrame, by: Sequence[str], x: str, y: str, grid: Sequence[float], level: float = 0.95) -> DataFrame:
+    """Fitted line and its confidence band per group on an x grid.
+
+    With residual deviation s, fit = a + b x0 and half-width
+    t(1 - (1 - level)/2, n - 2) s sqrt(1/n + (x0 - mean x)^2 / Sxx). Groups with
+    n < 3 or constant x give no rows.
+    """
+    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    agg = rows.groupBy(*by).agg(
+        F.count("*").alias("n"), F.avg(x).alias("mx"), F.avg(F.col(y).cast("double")).alias("my"),
+        F.var_samp(x).alias("vx"), F.var_samp(y).alias("vy"), F.covar_samp(x, y).alias("sxy"),
+    ).where((F.col("n") >= 3) & (F.col("vx") > 0))
+    n = F.col("n")
+    slope = F.col("sxy") / F.col("vx")
+    sxx = F.col("vx") * (n - 1)
+    sse = F.greatest((F.col("vy") - F.col("sxy") * F.col("sxy") / F.col("vx")) * (n - 1), F.lit(0.0))
+    fit = agg.select(
+        *by, "n", "mx", slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
+        sxx.alias("sxx"), F.sqrt(sse / (n - 2)).alias("s"),
+    ).withColumn("tq", t_critical(1.0 - level, (F.col("n") - 2).cast("double")))
+    xs = F.array(*[F.lit(float(v)) for v in grid])
+    g = fit.select("*", F.explode(xs).alias("x"))
+    yhat = F.col("intercept") + F.col("slope") * F.col("x")
+    half = F.col("tq") * F.col("s") * F.sqrt(1.0 / F.col("n") + (F.col("x") - F.col("mx")) ** 2 / F.col("sxx"))
+    return g.select(*by, "x", yhat.alias("fit"), (yhat - half).alias("lower"), (yhat + half).alias("upper"))

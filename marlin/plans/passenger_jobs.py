@@ -89,6 +89,13 @@ def survival_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_trend(_passengers(spark, data_dir), ["sex"], "age", "survived")
 
 
+def survival_age_trend_band(spark: SparkSession, data_dir: str, grid_max: int = 80) -> DataFrame:
+    """Chart rows: the fitted survival line per sex with its 95% confidence band, ages 0 to grid_max."""
+    from marlin.operators.inference import trend_band
+
+    return trend_band(_passengers(spark, data_dir), ["sex"], "age", "survived", [float(a) for a in range(grid_max + 1)])
+
+
 def survival_rate_ci(spark: SparkSession, data_dir: str, reps: int = 2000, seed: int = 7) -> DataFrame:
     return bootstrap_rate_ci(_passengers(spark, data_dir), ["pclass", "sex"], "survived", reps=reps, seed=seed)
 

@@ -239,3 +239,20 @@ def test_remove_keys(spark):
     records = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "person_id long, name string")
     keys = spark.createDataFrame([(2,), (2,), (99,)], "person_id long")
     assert sorted(r["person_id"] for r in RC.remove_keys(records, keys, "person_id").collect()) == [1, 3]
+
+
+def test_trend_band(spark):
+    import numpy as np
+
+    xs = np.array([1.0, 2.0, 3.0, 4.0, 5.0, 7.0])
+    ys = np.array([2.0, 4.0, 5.0, 4.0, 5.0, 8.0])
+    df = spark.createDataFrame([("g", float(a), float(b)) for a, b in zip(xs, ys)], "g string, x double, y double")
+    got = {r["x"]: r for r in I.trend_band(df, ["g"], "x", "y", [0.0, 3.0, 10.0]).collect()}
+    b, a = np.polyfit(xs, ys, 1)
+    n = len(xs)
+    s = math.sqrt(((ys - (a + b * xs)) ** 2).sum() / (n - 2))
+    tq = t_quantile([0.975], [n - 2])[0]
+    for x0 in (0.0, 3.0, 10.0):
+        half = tq * s * math.sqrt(1 / n + (x0 - xs.mean()) ** 2 / ((xs - xs.mean()) ** 2).sum())
+        assert got[x0]["fit"] == pytest.approx(a + b * x0)
+        assert got[x0]["upper"] - got[x0]["fit"] == pytest.approx(half, rel=1e-6)
