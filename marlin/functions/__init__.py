@@ -1 +1 @@
-"""functions."""
+"""Column expressions and distribution functions shared by the operators."""

@@ -1 +1 @@
-"""operators."""
+"""DataFrame-to-DataFrame operators: cleaning, aggregation, statistics, features, models, evaluation."""

@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming loads of map extract rows."""
