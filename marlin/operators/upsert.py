@@ -1,70 +1,89 @@
 """Keeping a table of the newest version of each map element.
 
-A merge combines the stored table with a batch of raw rows and writes the
-result to a new location (copy-on-write), so a failed merge never damages the
-table it read. Winning rows are chosen by the same order everywhere: highest
-version (NULL lowest), then greatest extract, then greatest line number. The
-order is total, so merging batches in any split and any order gives the same
-table, and an older version arriving late never wins.
+The table holds one row per element (kind, id) with its winning row's parsed
+element, the versions seen so far, and a hash bucket of the key; it is stored
+partitioned by bucket. An upsert merges a batch of raw extract rows into only
+the buckets the batch touches: the merged buckets are staged first and then
+swapped in with dynamic partition overwrite, so a failed upsert can simply be
+run again. Winning rows are chosen by one total order: highest version (NULL
+lowest), then greatest extract, then greatest line number. Merging is a max,
+so batches in any split and any order give the same table, and an older
+version arriving late never wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marlin.operators.mapdata import KINDS
-from marlin.sources.map_xml import attr, iso_timestamp, parse_elements
+from marlin.sources.map_xml import KINDS, attr, iso_timestamp, parse_elements
 
-CURRENT_COLUMNS = ("kind", "id", "version", "timestamp", "uid", "extract", "line_no", "versions")
 
+def element_bucket(n_buckets: int):
+    return F.pmod(F.xxhash64(F.col("kind"), F.col("id")), F.lit(n_buckets)).cast("int")
 
-def _order():
-    return F.struct(
-        F.col("version").isNotNull().alias("has_version"), F.col("version").alias("v"), "extract", "line_no"
+
+def merge_elements(parsed: DataFrame, previous: DataFrame | None, n_buckets: int) -> DataFrame:
+    """Newest version of each element over stored rows and newly parsed rows, with its bucket."""
+    ok = parsed.where(F.col("well_formed") & F.col("kind").isin(*KINDS))
+    cand = ok.select(
+        "kind", attr("id").try_cast("bigint").alias("id"), "extract", "line_no", "e",
+        F.array_compact(F.array(attr("version").try_cast("int"))).alias("versions"),
+    )
+    if previous is not None:
+        cand = cand.unionByName(previous.select("kind", "id", "extract", "line_no", "e", "versions"))
+    # one shuffle by bucket: the aggregate below reuses it and each task writes whole buckets
+    cand = cand.withColumn("bucket", element_bucket(n_buckets)).repartition(n_buckets, "bucket")
+    v = F.col("e._version").try_cast("int")
+    order = F.struct(v.isNotNull(), v, F.col("extract"), F.col("line_no"))
+    merged = cand.groupBy("bucket", "kind", "id").agg(
+        F.max_by(F.struct("extract", "line_no", "e"), order).alias("w"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
+    )
+    return merged.select(
+        "kind", "id", "w.extract", "w.line_no", "w.e",
+        F.array_size("versions").cast("bigint").alias("n_versions"), "versions", "bucket",
     )
 
 
-def version_candidates(raw: DataFrame) -> DataFrame:
-    """Raw rows reduced to one candidate per element, in the stored table's layout."""
-    rows = parse_elements(raw).where(F.col("well_formed") & F.col("kind").isin(*KINDS)).select(
-        "kind",
-        attr("id").try_cast("bigint").alias("id"),
-        attr("version").try_cast("int").alias("version"),
-        iso_timestamp(attr("timestamp")).alias("timestamp"),
-        attr("uid").try_cast("bigint").alias("uid"),
-        "extract",
-        "line_no",
-    )
-    return rows.withColumn("versions", F.array_compact(F.array("version")))
-
-
-def reduce_versions(candidates: DataFrame) -> DataFrame:
-    """One row per (kind, id): the winning candidate and the union of versions seen."""
-    payload = F.struct("version", "timestamp", "uid", "extract", "line_no")
-    return (
-        candidates.groupBy("kind", "id")
-        .agg(
-            F.max_by(payload, _order()).alias("w"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
-        )
-        .select("kind", "id", "w.version", "w.timestamp", "w.uid", "w.extract", "w.line_no", "versions")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert_elements(parsed: DataFrame, table: str, staging: str, n_buckets: int = 64) -> None:
+    """Merge parsed extract rows into the bucketed current-elements table at ``table``.
+
+    Only the buckets holding keys of this batch are read, merged, staged under
+    ``staging`` and swapped in; other buckets are not touched.
+    """
+    spark = parsed.sparkSession
+    keys = parsed.where(F.col("well_formed") & F.col("kind").isin(*KINDS)).select(
+        "kind", attr("id").try_cast("bigint").alias("id")
     )
+    # the touched buckets: at most n_buckets numbers
+    touched = [r["bucket"] for r in keys.select(element_bucket(n_buckets).alias("bucket")).distinct().collect()]
+    if not touched:
+        return
+    previous = spark.read.parquet(table).where(F.col("bucket").isin(touched)) if path_exists(spark, table) else None
+    merge_elements(parsed, previous, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(table)
 
 
-def merge_current_versions(batch_raw: DataFrame, existing: DataFrame | None, target_path: str) -> DataFrame:
-    """Merge raw map rows into the current-elements table; write and return the result."""
-    cand = version_candidates(batch_raw)
-    if existing is not None:
-        cand = cand.unionByName(existing.select(*CURRENT_COLUMNS))
-    merged = reduce_versions(cand)
-    merged.write.mode("overwrite").parquet(target_path)
-    return batch_raw.sparkSession.read.parquet(target_path)
+def upsert_extract_rows(raw: DataFrame, table: str, staging: str, n_buckets: int = 64) -> None:
+    """upsert_elements for raw extract rows (extract, line_no, xml)."""
+    upsert_elements(parse_elements(raw), table, staging, n_buckets)
 
 
 def current_versions_view(table: DataFrame) -> DataFrame:
-    """The stored table as reported: versions replaced by their count."""
+    """The stored table as reported: key, winning version, time, author, position, versions seen."""
     return table.select(
-        "kind", "id", "version", "timestamp", "uid", "extract", "line_no",
-        F.array_size("versions").cast("bigint").alias("n_versions"),
+        "kind", "id",
+        F.col("e._version").try_cast("int").alias("version"),
+        iso_timestamp(F.col("e._timestamp")).alias("timestamp"),
+        F.col("e._uid").try_cast("bigint").alias("uid"),
+        "extract", "line_no", "n_versions",
     )

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marlin.operators import mapdata as M
+from marlin.operators.upsert import upsert_elements
 from marlin.sources.map_xml import KINDS, attr, iso_timestamp, parse_elements
 
 RAW_SCHEMA = T.StructType(
@@ -77,68 +78,20 @@ def read_contributor_counts(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def merge_batch(batch: DataFrame, previous: DataFrame | None, n_buckets: int) -> DataFrame:
-    """Newest version of each element over stored rows and this batch's rows, with its bucket."""
-    parsed = parse_elements(batch).where(F.col("well_formed") & F.col("kind").isin(*KINDS))
-    cand = parsed.select(
-        "kind", attr("id").try_cast("bigint").alias("id"), "extract", "line_no", "e",
-        F.array_compact(F.array(attr("version").try_cast("int"))).alias("versions"),
-    )
-    if previous is not None:
-        cand = cand.unionByName(previous.select("kind", "id", "extract", "line_no", "e", "versions"))
-    # one shuffle by bucket: the aggregate below reuses it and each task writes whole buckets
-    cand = cand.withColumn("bucket", element_bucket(n_buckets)).repartition(n_buckets, "bucket")
-    v = F.col("e._version").try_cast("int")
-    order = F.struct(v.isNotNull(), v, F.col("extract"), F.col("line_no"))
-    merged = cand.groupBy("bucket", "kind", "id").agg(
-        F.max_by(F.struct("extract", "line_no", "e"), order).alias("w"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
-    )
-    return merged.select(
-        "kind", "id", "w.extract", "w.line_no", "w.e",
-        F.array_size("versions").cast("bigint").alias("n_versions"), "versions", "bucket",
-    )
-
-
-def element_bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col("kind"), F.col("id")), F.lit(n_buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def start_map_load(spark: SparkSession, source: str, checkpoint: str, out_dir: str, available_now: bool = True,
                    max_files_per_trigger: int | None = None, n_buckets: int = 64) -> StreamingQuery:
     """Keep the current-elements table (and so the five map tables) under ``out_dir`` up to date."""
     table = f"{out_dir}/current"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_elements(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            parsed = parse_elements(batch)
             parsed.where(~F.col("well_formed")).select("extract", "line_no", "xml").write.mode("overwrite").parquet(
                 f"{out_dir}/rejected/batch_id={batch_id}"
             )
-            keys = parsed.where(F.col("well_formed") & F.col("kind").isin(*KINDS)).select(
-                "kind", attr("id").try_cast("bigint").alias("id")
-            )
-            # the touched buckets: at most n_buckets numbers
-            touched = [r["bucket"] for r in keys.select(element_bucket(n_buckets).alias("bucket")).distinct().collect()]
-            if not touched:
-                return
-            previous = None
-            if _exists(spark, table):
-                previous = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-            stage = f"{out_dir}/staging/batch_id={batch_id}"
-            merge_batch(batch, previous, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(stage)
-            spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "bucket"
-            ).parquet(table)
+            upsert_elements(parsed, table, f"{out_dir}/staging/batch_id={batch_id}", n_buckets)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = read_extract_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint

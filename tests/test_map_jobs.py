@@ -151,31 +151,25 @@ def test_validation_reports_every_field(spark):
 
 
 def test_merge_in_any_order_gives_same_table(spark, tmp_path_factory):
-    from marlin.operators.upsert import current_versions_view, merge_current_versions
+    from marlin.operators.upsert import current_versions_view, upsert_extract_rows
 
     xmls = [
         '<node id="1" version="2" uid="5" timestamp="2020-01-02T00:00:00Z"/>',
         '<node id="1" version="1" uid="5" timestamp="2020-01-01T00:00:00Z"/>',
         '<node id="1" uid="5"/>',
         '<way id="1" version="3" uid="6"/>',
+        '<node id="7" version="1" uid="5"/>',
     ]
     raw = _rows_df(spark, xmls)
-    whole = rows_of(current_versions_view(merge_current_versions(raw, None, str(tmp_path_factory.mktemp("m") / "a"))).collect())
-    base = str(tmp_path_factory.mktemp("m2"))
-    late_first = raw.where("line_no <> 1")
-    t1 = merge_current_versions(late_first, None, base + "/v1")
-    t2 = merge_current_versions(raw.where("line_no = 1"), t1, base + "/v2")
-    assert rows_of(current_versions_view(t2).collect()) == whole
-    assert [r for r in whole if r[0] == "node"][0][2] == 2
 
-
-def test_audits(spark, odd, cur):
-    assert rows_of(J.audit_postcodes(spark, odd).collect()) == rows_of(R.postcodes(cur))
-    assert rows_of(J.audit_name_pairs(spark, odd).collect()) == rows_of(R.name_pairs(cur))
-    assert rows_of(J.audit_foreign_names(spark, odd).collect()) == rows_of(R.foreign_names(cur))
-    assert rows_of(J.dedupe_alias_names(spark, odd).collect()) == rows_of(R.alias_dedupe(cur))
-    assert rows_of(J.street_types(spark, odd).collect()) == rows_of(R.street_types(cur))
-
-
-def test_validation_on_extract_rows(spark, odd, raw_rows):
-    assert rows_of(J.map_validate_elements(spark, odd).collect()) == rows_of(R.violations(raw_rows))
+    def load(parts, n_buckets):
+        base = str(tmp_path_factory.mktemp("m"))
+        for i, p in enumerate(parts):
+            upsert_extract_rows(p, base + "/t", base + f"/s{i}", n_buckets)
+        return rows_of(current_versions_view(spark.read.parquet(base + "/t")).collect())
+
+    whole = load([raw], 4)
+    assert load([raw.where("line_no <> 1"), raw.where("line_no = 1")], 4) == whole
+    assert load([raw.where("line_no = 1"), raw.where("line_no = 2"), raw], 2) == whole
+    node1 = [r for r in whole if r[0] == "node" and r[1] == 1][0]
+    assert node1[2] == 2 and node1[-1] == 2

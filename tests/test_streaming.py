@@ -48,9 +48,16 @@ def test_contributor_counts_survive_restarts(spark, odd, landing, tmp_path_facto
         _arrive(parts, folder, i)
         S.start_contributor_counts(spark, src, out + "/ck", out + "/c").awaitTermination()
     got = S.read_contributor_counts(spark, out + "/c").collect()
-    from marlin.operators.upsert import version_candidates
+    from marlin.sources.map_xml import KINDS, attr, iso_timestamp, parse_elements
 
-    cand = version_candidates(spark.read.parquet(os.path.join(odd, "map_xml.parquet"))).where("uid IS NOT NULL")
+    parsed = parse_elements(spark.read.parquet(os.path.join(odd, "map_xml.parquet")))
+    cand = parsed.where(F.col("well_formed") & F.col("kind").isin(*KINDS)).select(
+        "kind",
+        attr("id").try_cast("bigint").alias("id"),
+        attr("version").try_cast("int").alias("version"),
+        attr("uid").try_cast("bigint").alias("uid"),
+        iso_timestamp(attr("timestamp")).alias("timestamp"),
+    ).where("uid IS NOT NULL")
     want = cand.dropDuplicates(["kind", "id", "version", "uid"]).groupBy("uid").agg(
         F.count("*"), F.min("timestamp"), F.max("timestamp")
     ).collect()
