@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import cached_property
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -284,3 +285,28 @@ def decode_column(frame: DataFrame, ranks: str, ids: str = "token_ids", decoded:
 
     schema = T.StructType([*(frame.schema[c] for c in keep), T.StructField(decoded, T.BinaryType())])
     return frame.select(*keep, frame[ids].alias("__ids")).mapInArrow(batches, schema)
+
+
+def digests(frame: DataFrame, ranks: str, ids: str = "token_ids") -> DataFrame:
+    """``frame`` with n_tokens and SHA-256 digests in place of column ``ids``.
+
+    ids_sha256 is of the ids as little-endian unsigned 32-bit integers, decoded_sha256 of the bytes they stand for.
+    """
+    made = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    keep = [c for c in frame.columns if c not in (ids, *made)]
+    tokens = load_ranks(ranks)
+
+    def batches(source):
+        bpe = ByteBpe(tokens)
+        for batch in source:
+            rows = [row.values.to_numpy() if row.is_valid else np.empty(0, "<i4") for row in batch.column(batch.num_columns - 1)]
+            columns = (
+                pa.array([len(r) for r in rows], pa.int64()),
+                pa.array([sha256(r.astype("<u4").tobytes()).hexdigest() for r in rows], pa.string()),
+                pa.array([sha256(bpe.decode(r)).hexdigest() for r in rows], pa.string()),
+            )
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*keep, *made])
+
+    fields = [T.StructField("n_tokens", T.LongType()), *(T.StructField(c, T.StringType()) for c in made[1:])]
+    schema = T.StructType([*(frame.schema[c] for c in keep), *fields])
+    return frame.select(*keep, frame[ids].alias("__ids")).mapInArrow(batches, schema)

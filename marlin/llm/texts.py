@@ -26,6 +26,8 @@ def add_columns(frame: DataFrame, keep: list[str], text: str, fields: list[T.Str
     def batches(source):
         work, types = make(), [to_arrow_type(f.dataType) for f in fields]
         for batch in source:
+            if not batch.num_rows:
+                continue
             made = work(_values(batch.column(batch.num_columns - 1)))
             made = [pa.array(c, t) for c, t in zip(made, types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], schema.names)
