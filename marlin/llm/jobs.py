@@ -51,10 +51,15 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
 
 
-def labelled(spark: SparkSession, docs: DataFrame, sf_dir: str, label: str) -> DataFrame:
-    """Texts with a label, without the fifth of documents that is held out to measure accuracy."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", label).where(F.col(label).isNotNull())
-    return docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(labels, "doc_id")
+def labelled(spark: SparkSession, docs: DataFrame, sf_dir: str, label: str, rows: int = 5000) -> DataFrame:
+    """Texts with a label: up to ``rows`` documents for each of its values 0 and 1, chosen by a hash of their ids.
+
+    Leaves out the fifth of documents that is held out to measure accuracy. The chosen ids are few, so
+    they are sent to the documents and no text is shuffled.
+    """
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", label).where(~held_out(F.col("doc_id")))
+    pick = lambda value: labels.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(pick(0).unionAll(pick(1))), "doc_id")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -111,7 +111,7 @@ def train(docs: DataFrame, text: str = "text", texts: int = 4000, longest: int =
     """Fit a model to ``docs`` without labels.
 
     Votes are counted over all texts. The scorer learns from up to ``texts`` of them, half with each
-    verdict where there are enough, chosen by hash among those of at most ``longest`` bytes.
+    verdict where there are enough, chosen by a hash of the text among those of at most ``longest`` bytes.
     """
     field = [T.StructField("pattern", T.IntegerType())]
     voted = add_columns(docs, [], text, field, lambda: lambda batch: [[_pattern(t) for t in batch]])
@@ -121,8 +121,10 @@ def train(docs: DataFrame, text: str = "text", texts: int = 4000, longest: int =
     codes = np.array([r["pattern"] for r in found])
     chance, _ = estimate(codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3, np.array([r["count"] for r in found]))
     patterns = dict(zip(codes.tolist(), chance.tolist()))
+    share = 2 * texts / sum(r["count"] for r in found)
     sample = docs.select(docs[text].alias("text")).where((F.octet_length("text") <= longest) & (F.octet_length("text") > 0))
-    sample = [r["text"].encode() for r in sample.orderBy(F.xxhash64("text"), "text").limit(4 * texts).collect()]
+    sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct().limit(4 * texts)
+    sample = sorted(r["text"].encode() for r in sample.collect())
     labels = np.array([patterns.get(_pattern(t), 0.5) for t in sample])
     chosen = [k for side in (labels >= 0.5, labels < 0.5) for k in np.flatnonzero(side)[: texts // 2]]
     rows = [(*hashed(sample[k]), labels[k]) for k in chosen]
