@@ -39,9 +39,9 @@ def whole_number(c, sentinel: str = "NaN") -> Column:
 
 
 def missing_text(c, sentinel: str = "NaN") -> Column:
-    """Text with the sentinel (any case) or empty text turned into NULL."""
+    """Text with the sentinel (any case) or empty text turned into NULL; all other text stays as it is, blanks included."""
     c = col_of(c)
-    return F.when((F.lower(F.trim(c)) == sentinel.lower()) | (F.trim(c) == ""), F.lit(None)).otherwise(c)
+    return F.when((F.lower(c) == sentinel.lower()) | (c == ""), F.lit(None)).otherwise(c)
 
 
 def iso_timestamp(c) -> Column:

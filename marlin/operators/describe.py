@@ -220,9 +220,11 @@ def histogram(long: DataFrame, by: str, value: str, bins: Mapping[str, int]) ->
         return spark.createDataFrame([], f"{by} string, bin int, bin_start double, bin_end double, n bigint")
     p = spark.createDataFrame(params, f"{by} string, lo double, w double, nb int")
     # one parameter row per binned column: a fixed, tiny table
-    binned = data.join(F.broadcast(p), by).select(
-        by, F.least(F.floor((F.col(value) - F.col("lo")) / F.col("w")), F.col("nb") - 1).cast("int").alias("bin")
-    )
+    v, lo, w = F.col(value), F.col("lo"), F.col("w")
+    near = F.floor((v - lo) / w)
+    # the quotient of a value on an edge can round to the wrong side, so the edges themselves decide
+    exact = F.when(v >= lo + (near + 1) * w, near + 1).when(v < lo + near * w, near - 1).otherwise(near)
+    binned = data.join(F.broadcast(p), by).select(by, F.least(exact, F.col("nb") - 1).cast("int").alias("bin"))
     counts = binned.groupBy(by, "bin").agg(F.count("*").alias("n"))
     g = spark.createDataFrame(grid, f"{by} string, bin int, bin_start double, bin_end double")
     return g.join(counts, [by, "bin"], "left").select(

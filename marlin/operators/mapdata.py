@@ -213,9 +213,10 @@ def dedupe_alias_names(current: DataFrame) -> DataFrame:
     nodes = current.where(F.col("kind") == "node").select("id", tags_of().alias("tags"))
     kept = F.filter(
         "tags",
-        lambda t: ~(
+        lambda t: ~F.coalesce(
             (t["_k"] == "name")
-            & F.exists("tags", lambda u: (u["_k"] == "name:en") & (u["_v"] == t["_v"]))
+            & F.exists("tags", lambda u: (u["_k"] == "name:en") & (u["_v"] == t["_v"])),
+            F.lit(False),  # a tag without key or value repeats nothing
         ),
     )
     return nodes.select("id", F.inline(kept)).select("id", F.col("_k").alias("k"), F.col("_v").alias("v"))
@@ -249,9 +250,10 @@ def contributions(current: DataFrame) -> DataFrame:
 
 
 def element_name_counts(raw: DataFrame) -> DataFrame:
-    """Occurrences of each element name over well-formed rows, repeats included."""
+    """Occurrences of each element name over well-formed rows, repeats included; comments and CDATA hold no elements."""
     parsed = parse_elements(raw).where("well_formed")
-    names = F.regexp_extract_all(F.col("xml"), F.lit(r"<([A-Za-z_][A-Za-z0-9_.:-]*)"), 1)
+    markup = F.regexp_replace("xml", r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
+    names = F.regexp_extract_all(markup, F.lit(r"<([A-Za-z_][A-Za-z0-9_.:-]*)"), 1)
     return parsed.select(F.explode(names).alias("element")).groupBy("element").agg(F.count("*").alias("n"))
 
 

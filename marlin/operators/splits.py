@@ -47,7 +47,9 @@ def stratified_splits(df: DataFrame, key: str, label: str, n_splits: int, test_f
 
     Rows are replicated once per split id, ranked by a seeded hash within
     (split_id, class) with range-sliced positions (a large class is spread over
-    several tasks), and the first allotted rows of each class are kept.
+    several tasks), and the first allotted rows of each class are kept. Only rows
+    whose hash is low enough to be among them are ranked: the bound lies twelve
+    standard deviations above the allotted share.
     """
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
     n = sum(sizes.values())
@@ -56,6 +58,9 @@ def stratified_splits(df: DataFrame, key: str, label: str, n_splits: int, test_f
     quota = F.create_map(*[x for c, q in allot.items() for x in (F.lit(c), F.lit(q))])
     rep = df.select(key, label, F.explode(F.sequence(F.lit(1), F.lit(n_splits))).alias("split_id"))
     rep = rep.withColumn("__h", F.xxhash64(F.lit(int(seed)), F.col("split_id"), F.col(key)))
+    bounds = {c: min(1.0, (q + 12 * math.sqrt(q) + 40) / sizes[c]) for c, q in allot.items()}
+    bound = F.create_map(*[x for c, b in bounds.items() for x in (F.lit(c), F.lit(int(b * (2**64 - 2**11)) - 2**63))])
+    rep = rep.where(F.col("__h") <= F.element_at(bound, F.col(label)))
     ranked = positions(rep, [F.col("__h"), F.col(key)], "r", by=["split_id", label]).drop("__h")
     return ranked.where(F.col("r") <= F.element_at(quota, F.col(label))).select(
         F.col("split_id").cast("int"), key, label

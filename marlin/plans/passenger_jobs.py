@@ -123,9 +123,10 @@ def chart_rows(passengers: DataFrame) -> DataFrame:
 
 
 def export_tsv(df: DataFrame, path: str) -> DataFrame:
-    """Write one tab-separated file with a header; return it read back with the same types."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", "\t").option("escape", '"').csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).option("sep", "\t").option("escape", '"').csv(path)
+    """Write a folder of tab-separated files, each with a header; return it read back with the same types."""
+    options = {"header": True, "sep": "\t", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**options).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**options).csv(path)
 
 
 def passenger_chart_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

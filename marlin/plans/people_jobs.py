@@ -183,15 +183,19 @@ def watchlist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_COLUMNS = ("person_id", "name", "poi") + R.NUMERIC_COLUMNS + ("email_address", "fraction_from_poi", "fraction_to_poi")
 
 
+#: Spark trims CSV values unless told otherwise.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, path: str, columns=EXPORT_COLUMNS, null_text: str = "NaN") -> DataFrame:
     """Write a UTF-8 CSV folder with a header in a fixed column order; return it read back as text."""
     df.select(*columns).write.mode("overwrite").option("header", True).option("nullValue", null_text).option(
         "encoding", "UTF-8"
-    ).option("escape", '"').csv(path)
+    ).option("escape", '"').options(**KEEP_BLANKS).csv(path)
     schema = ", ".join(f"`{c}` string" for c in columns)
     return df.sparkSession.read.schema(schema).option("header", True).option("escape", '"').option(
         "nullValue", "\u0000"
-    ).csv(path)
+    ).options(**KEEP_BLANKS).csv(path)
 
 
 def people_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def poi_evaluate_pooled(spark: SparkSession, data_dir: str, n_splits: int = 10,
     )
 
 
-def poi_evaluate_fitted(spark: SparkSession, data_dir: str, n_splits: int = 20, seed: int = 42) -> DataFrame:
+def poi_evaluate_fitted(spark: SparkSession, data_dir: str, n_splits: int = 1000, seed: int = 42) -> DataFrame:
     data = poi_matrix(spark, data_dir)
     model = logistic_fitter(CHOSEN_C)(data)
     return EV.evaluate_fitted(model, data, "person_id", n_splits, 0.3, seed)
@@ -181,7 +181,7 @@ def load_bundle(spark: SparkSession, path: str):
     return model, spark.read.parquet(f"{path}/dataset"), features
 
 
-def poi_model_bundle(spark: SparkSession, data_dir: str, n_splits: int = 20) -> DataFrame:
+def poi_model_bundle(spark: SparkSession, data_dir: str, n_splits: int = 1000) -> DataFrame:
     """Fit, save model + dataset + feature list, reload them and re-test the reloaded model."""
     data = poi_matrix(spark, data_dir)
     path = run_dir(spark, "poi_model_bundle")

@@ -14,11 +14,15 @@ def shared_dir(spark: SparkSession) -> str:
     directory is registered as the checkpoint directory, so lineage cuts and
     written tables land on the same storage as managed tables. The folder is
     also registered with the SparkContext so that ``checkpoint()`` can use it.
+    On a cluster a warehouse folder on a machine's own disk isn't shared, so
+    the session must then name a folder itself.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("/", "file:")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = warehouse.rstrip("/") + "/_marlin_checkpoints"
         spark.conf.set("spark.checkpoint.dir", d)
     if not sc.getCheckpointDir():
