@@ -43,18 +43,21 @@ def version_order() -> Column:
     return F.struct(v.isNotNull().alias("has_version"), v.alias("v"), F.col("extract"), F.col("line_no"))
 
 
-def current_elements(raw: DataFrame, kinds=KINDS) -> DataFrame:
+def current_elements(raw: DataFrame, kinds=KINDS, children: bool = True) -> DataFrame:
     """One row per well-formed element ``(kind, id)``: its newest row.
 
     Columns: kind, id, extract, line_no, e (parsed element of the winning row),
-    n_versions (distinct non-NULL versions seen).
+    n_versions (distinct non-NULL versions seen). Without ``children``, e has the
+    attributes only, so tags and members aren't shuffled.
     """
-    return current_from_parsed(parse_elements(raw), kinds)
+    return current_from_parsed(parse_elements(raw), kinds, children)
 
 
-def current_from_parsed(parsed: DataFrame, kinds=KINDS) -> DataFrame:
+def current_from_parsed(parsed: DataFrame, kinds=KINDS, children: bool = True) -> DataFrame:
     """current_elements over rows already parsed by ``parse_elements``."""
     ok = parsed.where(F.col("well_formed") & F.col("kind").isin(*kinds))
+    if not children:
+        ok = ok.withColumn("e", F.col("e").dropFields("tag", "nd", "member"))
     return (
         ok.withColumn("id", attr("id").try_cast("bigint"))
         .groupBy("kind", "id")

@@ -23,18 +23,18 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "map_xml")
 
 
-def _current(spark, data_dir, kinds=M.KINDS):
-    return M.current_elements(_raw(spark, data_dir), kinds)
+def _current(spark, data_dir, kinds=M.KINDS, children=True):
+    return M.current_elements(_raw(spark, data_dir), kinds, children)
 
 
 def map_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per current node."""
-    return M.shape_nodes(_current(spark, data_dir, ("node",)))
+    return M.shape_nodes(_current(spark, data_dir, ("node",), children=False))
 
 
 def map_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per current way."""
-    return M.shape_ways(_current(spark, data_dir, ("way",)))
+    return M.shape_ways(_current(spark, data_dir, ("way",), children=False))
 
 
 def map_node_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def dedupe_alias_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contributions(spark, data_dir):
-    return M.contributions(_current(spark, data_dir, ("node", "way"))).where(F.col("uid").isNotNull())
+    return M.contributions(_current(spark, data_dir, ("node", "way"), children=False)).where(F.col("uid").isNotNull())
 
 
 def distinct_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
