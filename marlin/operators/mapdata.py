@@ -1,7 +1,7 @@
 """Map data: newest element versions, the five relational tables, tag audits.
 
 The element key is ``(kind, id)``; node, way and relation ids are separate
-number spaces. Choosing the newest version is one hash aggregate with a
+number spaces. Choosing the newest version is one sort-based aggregate with a
 partial (map-side) phase, so repeated rows and old versions collapse before the
 shuffle. Tag cleaning works on each element's tag array with higher-order
 functions (``filter``, ``transform``, ``exists``) before any explode, so
