@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cached_property
+from functools import cached_property, lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
@@ -83,7 +83,7 @@ class ByteBpe:
     #: Pre-tokens of more bytes have a queue of their own; the others share one.
     LONG = 64
 
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, memo_entries: int = 800_000):
+    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, memo_entries: int = 500_000):
         self.tokens, self.memo_entries = tokens, memo_entries
         self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
         self.lengths = np.array([len(token) for token in tokens])
@@ -245,6 +245,12 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=1)
+def encoder(tokens: tuple[bytes, ...]) -> ByteBpe:
+    """One encoder for all tasks that a Python worker runs, so that each finds the words of the earlier ones."""
+    return ByteBpe(list(tokens))
+
+
 def ids_column(encoded: list[bytes]) -> pa.Array:
     """Encoded texts as an Arrow column of integer lists, sharing one buffer."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
@@ -262,7 +268,7 @@ def encode_column(
     tokens = load_ranks(ranks)
 
     def batches(source):
-        bpe = ByteBpe(tokens)
+        bpe = encoder(tuple(tokens))
         for batch in source:
             encoded = bpe.encode([t or "" for t in batch.column(batch.num_columns - 1).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids_column(encoded)], [*keep, ids])
@@ -277,7 +283,7 @@ def decode_column(frame: DataFrame, ranks: str, ids: str = "token_ids", decoded:
     tokens = load_ranks(ranks)
 
     def batches(source):
-        bpe = ByteBpe(tokens)
+        bpe = encoder(tuple(tokens))
         for batch in source:
             rows = batch.column(batch.num_columns - 1)
             out = [bpe.decode(row.values.to_numpy()) if row.is_valid else b"" for row in rows]
@@ -297,7 +303,7 @@ def digests(frame: DataFrame, ranks: str, ids: str = "token_ids") -> DataFrame:
     tokens = load_ranks(ranks)
 
     def batches(source):
-        bpe = ByteBpe(tokens)
+        bpe = encoder(tuple(tokens))
         for batch in source:
             rows = [row.values.to_numpy() if row.is_valid else np.empty(0, "<i4") for row in batch.column(batch.num_columns - 1)]
             columns = (

@@ -1,7 +1,7 @@
 """Token counts per document of flat token files that have no index.
 
-Such a file is one long run of token ids (unsigned 32-bit, little-endian) in
-which an end-of-document id follows each document. Tasks search blocks of the
+Such a file is one long run of little-endian token ids (unsigned, 16 bits if
+the end-of-document id fits into them, else 32) in which an end-of-document id follows each document. Tasks search blocks of the
 files for that id with one vector comparison each. A document that crosses
 blocks is stitched by a prefix scan over the blocks of its file: the last end
 found before a block tells where the block's first document began.
@@ -19,24 +19,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marlin.llm.bpe import ByteBpe, load_ranks
+from marlin.llm.bpe import encoder, load_ranks
 from marlin.llm.texts import add_columns
 
 
+def id_type(end_id: int) -> str:
+    """How files with this end-of-document id store their ids."""
+    return "<u2" if end_id < 1 << 16 else "<u4"
+
+
 def write_token_files(docs: DataFrame, path: str, ranks: str, end_id: int, text: str = "text") -> None:
     """Encode the whole texts of ``docs`` with a rank file into flat token files in the new folder ``path``.
 
-    ``end_id`` follows each text and must be below 2^24: its highest byte is the 0 that Spark's text
-    writer puts after each row as line separator.
+    ``end_id`` follows each text and must be larger than all ids of the vocabulary. Its bytes are the line
+    separator with which Spark's text writer ends each row.
     """
-    tokens, end = load_ranks(ranks), end_id.to_bytes(4, "little")[:3]
+    tokens, kind = load_ranks(ranks), id_type(end_id)
+    if end_id < len(tokens):
+        raise ValueError(f"{end_id} is the id of a token")
 
     def make():
-        bpe = ByteBpe(tokens)
-        return lambda texts: [[ids + end for ids in bpe.encode([t.decode() for t in texts])]]
+        encode = encoder(tuple(tokens)).encode
+        return lambda texts: [[np.frombuffer(i, "<u4").astype(kind).tobytes() for i in encode([t.decode() for t in texts])]]
 
     ids = add_columns(docs, [], text, [T.StructField("ids", T.BinaryType())], make)
-    ids.select(F.col("ids").cast("string")).write.option("lineSep", "\u0000").text(path)
+    separator = np.array(end_id, kind).tobytes().decode("latin-1")
+    ids.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(path)
 
 
 def count_tokens(spark: SparkSession, path: str, end_id: int, block_tokens: int = 1 << 21) -> DataFrame:
@@ -45,7 +53,9 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, block_tokens: int
     Tasks open files through Arrow, so ``path`` needs a file system that both Spark and Arrow know.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
-    starts = F.sequence(F.lit(0).cast("long"), (F.col("length") - 1).cast("long"), F.lit(4 * block_tokens).cast("long"))
+    kind = id_type(end_id)
+    width = int(kind[-1])
+    starts = F.sequence(F.lit(0).cast("long"), (F.col("length") - 1).cast("long"), F.lit(width * block_tokens).cast("long"))
     blocks = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     blocks = blocks.repartition(max(1, blocks.count()), "path", "start")
 
@@ -54,10 +64,10 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, block_tokens: int
             for block in batch.to_pylist():
                 system, name = pyarrow.fs.FileSystem.from_uri(block["path"])
                 with system.open_input_file(name) as file:
-                    ids = np.frombuffer(file.read_at(4 * block_tokens, block["start"]), "<u4")
-                first = block["start"] // 4
+                    ids = np.frombuffer(file.read_at(width * block_tokens, block["start"]), kind)
+                first = block["start"] // width
                 ends = np.flatnonzero(ids == end_id) + first
-                last = block["start"] + 4 * len(ids) >= block["length"]
+                last = block["start"] + width * len(ids) >= block["length"]
                 open_end = bool(last and len(ids) and ids[-1] != end_id)
                 if open_end:
                     ends = np.append(ends, first + len(ids))

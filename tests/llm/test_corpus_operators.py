@@ -87,8 +87,10 @@ def test_token_files_give_back_lengths(spark, docs, nothing, encoder):
     folder = run_dir(spark, "test")
     token_counts.write_token_files(docs, folder, bpe.rank_file(), 50256)
     expected = sorted(len(ids) // 4 for ids in encoder.encode([r.text or "" for r in docs.collect()]))
-    for block in (7, 1000, 1 << 20):
-        rows = token_counts.count_tokens(spark, folder, 50256, block).collect()
+    wide = run_dir(spark, "test")
+    token_counts.write_token_files(docs, wide, bpe.rank_file(), 100_000)
+    for path, end, block in ((folder, 50256, 7), (folder, 50256, 1 << 20), (wide, 100_000, 1000)):
+        rows = token_counts.count_tokens(spark, path, end, block).collect()
         assert sorted(r.n_tokens for r in rows) == expected and all(r.closed for r in rows)
     assert len({(r.file, r.document) for r in rows}) == len(rows)
     empty = run_dir(spark, "test")
