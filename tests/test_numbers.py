@@ -31,7 +31,8 @@ def bins_of(values, nb):
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     w = (hi - lo) / nb
-    idx = np.minimum(np.floor((values - lo) / w), nb - 1).astype(int)
+    # the bin starts themselves decide where a value on an edge belongs
+    idx = np.searchsorted(lo + np.arange(nb) * w, values, side="right") - 1
     return np.bincount(idx, minlength=nb), lo, w
 
 
