@@ -1,30 +1,33 @@
 """Keeping a table of the newest version of each map element.
 
-The table holds one row per element (kind, id) with its winning row's parsed
-element, the versions seen so far, and a hash bucket of the key; it is stored
-partitioned by bucket. An upsert merges a batch of raw extract rows into only
-the buckets the batch touches: the merged buckets are staged first and then
-swapped in with dynamic partition overwrite, so a failed upsert can simply be
-run again. Winning rows are chosen by one total order: highest version (NULL
-lowest), then greatest extract, then greatest line number. Merging is a max,
-so batches in any split and any order give the same table, and an older
-version arriving late never wins.
+A store is a folder of complete table versions. An upsert merges a batch of
+extract rows into the newest version, writes the result once into a new folder,
+and adds a line to the store's log last. Readers follow the log, so an upsert
+that stops halfway leaves the store as it was and can be run again. Winning
+rows are chosen by one total order: highest version (NULL lowest), then
+greatest extract, then greatest line number. Merging is a max, so batches in
+any split and any order give the same table, repeated batches change nothing,
+and an older version arriving late never wins.
+
+The merge is one shuffle on the element's key, so its tasks grow with the
+table. A store has one writer at a time. Folders of earlier versions stay until
+their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marlin.session import write_table
 from marlin.sources.map_xml import KINDS, attr, iso_timestamp, parse_elements
 
 
-def element_bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col("kind"), F.col("id")), F.lit(n_buckets)).cast("int")
-
-
-def merge_elements(parsed: DataFrame, previous: DataFrame | None, n_buckets: int) -> DataFrame:
-    """Newest version of each element over stored rows and newly parsed rows, with its bucket."""
+def merge_elements(parsed: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Newest version of each element over stored rows and newly parsed rows."""
     ok = parsed.where(F.col("well_formed") & F.col("kind").isin(*KINDS))
     cand = ok.select(
         "kind", attr("id").try_cast("bigint").alias("id"), "extract", "line_no", "e",
@@ -32,17 +35,15 @@ def merge_elements(parsed: DataFrame, previous: DataFrame | None, n_buckets: int
     )
     if previous is not None:
         cand = cand.unionByName(previous.select("kind", "id", "extract", "line_no", "e", "versions"))
-    # one shuffle by bucket: the aggregate below reuses it and each task writes whole buckets
-    cand = cand.withColumn("bucket", element_bucket(n_buckets)).repartition(n_buckets, "bucket")
     v = F.col("e._version").try_cast("int")
     order = F.struct(v.isNotNull(), v, F.col("extract"), F.col("line_no"))
-    merged = cand.groupBy("bucket", "kind", "id").agg(
+    merged = cand.groupBy("kind", "id").agg(
         F.max_by(F.struct("extract", "line_no", "e"), order).alias("w"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
     )
     return merged.select(
         "kind", "id", "w.extract", "w.line_no", "w.e",
-        F.array_size("versions").cast("bigint").alias("n_versions"), "versions", "bucket",
+        F.array_size("versions").cast("bigint").alias("n_versions"), "versions",
     )
 
 
@@ -52,30 +53,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def upsert_elements(parsed: DataFrame, table: str, staging: str, n_buckets: int = 64) -> None:
-    """Merge parsed extract rows into the bucketed current-elements table at ``table``.
+def _newest(spark: SparkSession, store: str):
+    """The log's line (version, folder) of the last finished upsert; None for a new store."""
+    if not path_exists(spark, f"{store}/log"):
+        return None
+    log = spark.read.schema("version bigint, folder string").parquet(f"{store}/log")
+    return log.orderBy(F.desc("version")).first()
+
+
+def stored_table(spark: SparkSession, store: str, name: str = "current") -> DataFrame:
+    """A table of the store's newest version: ``current`` or one that was derived from it."""
+    newest = _newest(spark, store)
+    if newest is None:
+        raise ValueError(f"{store} holds no finished upsert")
+    return spark.read.parquet(f"{store}/{newest['folder']}/{name}")
 
-    Only the buckets holding keys of this batch are read, merged, staged under
-    ``staging`` and swapped in; other buckets are not touched.
+
+def upsert_elements(
+    parsed: DataFrame, store: str, derive: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None
+) -> None:
+    """Merge parsed extract rows into the current elements of ``store``.
+
+    ``derive`` makes further tables from the merged elements; they are written
+    with them and become visible at the same moment.
     """
-    spark = parsed.sparkSession
-    keys = parsed.where(F.col("well_formed") & F.col("kind").isin(*KINDS)).select(
-        "kind", attr("id").try_cast("bigint").alias("id")
-    )
-    # the touched buckets: at most n_buckets numbers
-    touched = [r["bucket"] for r in keys.select(element_bucket(n_buckets).alias("bucket")).distinct().collect()]
-    if not touched:
-        return
-    previous = spark.read.parquet(table).where(F.col("bucket").isin(touched)) if path_exists(spark, table) else None
-    merge_elements(parsed, previous, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(table)
-
-
-def upsert_extract_rows(raw: DataFrame, table: str, staging: str, n_buckets: int = 64) -> None:
+    spark, newest = parsed.sparkSession, _newest(parsed.sparkSession, store)
+    previous = None if newest is None else spark.read.parquet(f"{store}/{newest['folder']}/current")
+    folder = uuid.uuid4().hex
+    current = write_table(merge_elements(parsed, previous), f"{store}/{folder}/current")
+    for name, table in (derive(current) if derive else {}).items():
+        write_table(table, f"{store}/{folder}/{name}")
+    line = [(0 if newest is None else newest["version"] + 1, folder)]
+    spark.createDataFrame(line, "version bigint, folder string").coalesce(1).write.mode("append").parquet(f"{store}/log")
+
+
+def upsert_extract_rows(raw: DataFrame, store: str) -> None:
     """upsert_elements for raw extract rows (extract, line_no, xml)."""
-    upsert_elements(parse_elements(raw), table, staging, n_buckets)
+    upsert_elements(parse_elements(raw), store)
 
 
 def current_versions_view(table: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marlin.operators import mapdata as M
-from marlin.operators.upsert import current_versions_view, upsert_extract_rows
+from marlin.operators.upsert import current_versions_view, stored_table, upsert_extract_rows
 from marlin.session import run_dir, shared_dir
 from marlin.sources.map_xml import parse_elements
 from marlin.sources.tables import read_table
@@ -92,10 +92,12 @@ def shred_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all extract rows into a (new, empty) bucketed current-elements table and report it."""
-    base = run_dir(spark, "map_current_versions")
-    upsert_extract_rows(_raw(spark, data_dir), f"{base}/current", f"{base}/staging")
-    return current_versions_view(spark.read.parquet(f"{base}/current"))
+    """Found a current-elements table with the first extract, merge all others into it, and report it."""
+    raw, store = _raw(spark, data_dir), run_dir(spark, "map_current_versions")
+    first = F.col("extract").eqNullSafe(F.lit(raw.agg(F.min("extract")).first()[0]))
+    for batch in (raw.where(first), raw.where(~first)):
+        upsert_extract_rows(batch, store)
+    return current_versions_view(stored_table(spark, store))
 
 
 def map_validate_elements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,11 @@ restarted at any point without losing or repeating rows.
   by a streaming ``dropDuplicates`` on the edit key (kind, id, version, uid),
   whose keys live in the fault-tolerant state store; a streaming aggregate per
   uid then keeps edit counts and first/last edit times.
-* ``start_map_load``: the newest version of every element is kept in one
-  table partitioned by a hash bucket of (kind, id). Each micro-batch merges its
-  rows into only the buckets it touches: the merged buckets are staged under
-  the batch id and then swapped in with dynamic partition overwrite. The merge
-  keeps the highest version, so replaying a batch after a failure gives the
-  same table, and a late older version changes nothing. The five map tables
-  are shaped from this table when read, so they always reflect it exactly.
+* ``start_map_load``: each micro-batch is merged into the newest version of
+  every element, and the five map tables are written with it. All of them
+  become visible at once, when the batch is finished. The merge keeps the
+  highest version, so replaying a batch after a failure gives the same tables,
+  and a late older version changes nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marlin.operators import mapdata as M
-from marlin.operators.upsert import upsert_elements
+from marlin.operators.upsert import stored_table, upsert_elements
 from marlin.sources.map_xml import KINDS, attr, iso_timestamp, parse_elements
 
 RAW_SCHEMA = T.StructType(
@@ -79,9 +77,8 @@ def read_contributor_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_map_load(spark: SparkSession, source: str, checkpoint: str, out_dir: str, available_now: bool = True,
-                   max_files_per_trigger: int | None = None, n_buckets: int = 64) -> StreamingQuery:
-    """Keep the current-elements table (and so the five map tables) under ``out_dir`` up to date."""
-    table = f"{out_dir}/current"
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the current elements and the five map tables under ``out_dir`` up to date."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_elements(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -89,7 +86,7 @@ def start_map_load(spark: SparkSession, source: str, checkpoint: str, out_dir: s
             parsed.where(~F.col("well_formed")).select("extract", "line_no", "xml").write.mode("overwrite").parquet(
                 f"{out_dir}/rejected/batch_id={batch_id}"
             )
-            upsert_elements(parsed, table, f"{out_dir}/staging/batch_id={batch_id}", n_buckets)
+            upsert_elements(parsed, f"{out_dir}/tables", M.shape_map_tables)
         finally:
             parsed.unpersist()
 
@@ -99,19 +96,13 @@ def start_map_load(spark: SparkSession, source: str, checkpoint: str, out_dir: s
     return _trigger(writer, available_now).start()
 
 
-def current_elements_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained newest version of every element."""
-    return spark.read.parquet(f"{out_dir}/current")
-
-
 def current_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One of the five map tables, shaped from the maintained current-elements table."""
-    return M.shape_map_tables(current_elements_table(spark, out_dir))[name]
+    """One of the five maintained map tables."""
+    return stored_table(spark, f"{out_dir}/tables", name)
 
 
 def table_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    tables = M.shape_map_tables(current_elements_table(spark, out_dir))
-    frames = [tables[n].select(F.lit(n).alias("table_name"), F.count("*").alias("row_count")) for n in TABLES]
+    frames = [current_table(spark, out_dir, n).select(F.lit(n).alias("table_name"), F.count("*").alias("row_count")) for n in TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

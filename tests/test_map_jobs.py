@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import map_brute_force as R
 from conftest import rows_of
@@ -151,7 +152,7 @@ def test_validation_reports_every_field(spark):
 
 
 def test_merge_in_any_order_gives_same_table(spark, tmp_path_factory):
-    from marlin.operators.upsert import current_versions_view, upsert_extract_rows
+    from marlin.operators.upsert import current_versions_view, stored_table, upsert_extract_rows
 
     xmls = [
         '<node id="1" version="2" uid="5" timestamp="2020-01-02T00:00:00Z"/>',
@@ -162,14 +163,41 @@ def test_merge_in_any_order_gives_same_table(spark, tmp_path_factory):
     ]
     raw = _rows_df(spark, xmls)
 
-    def load(parts, n_buckets):
-        base = str(tmp_path_factory.mktemp("m"))
-        for i, p in enumerate(parts):
-            upsert_extract_rows(p, base + "/t", base + f"/s{i}", n_buckets)
-        return rows_of(current_versions_view(spark.read.parquet(base + "/t")).collect())
+    def load(parts):
+        store = str(tmp_path_factory.mktemp("m"))
+        for p in parts:
+            upsert_extract_rows(p, store)
+        return rows_of(current_versions_view(stored_table(spark, store)).collect())
 
-    whole = load([raw], 4)
-    assert load([raw.where("line_no <> 1"), raw.where("line_no = 1")], 4) == whole
-    assert load([raw.where("line_no = 1"), raw.where("line_no = 2"), raw], 2) == whole
+    whole = load([raw])
+    assert load([raw.where("line_no <> 1"), raw.where("line_no = 1")]) == whole
+    assert load([raw.where("line_no = 1"), raw.where("line_no = 2"), raw]) == whole
     node1 = [r for r in whole if r[0] == "node" and r[1] == 1][0]
     assert node1[2] == 2 and node1[-1] == 2
+
+
+def test_upsert_that_stops_halfway_loses_nothing(spark, tmp_path_factory):
+    from marlin.operators.mapdata import shape_map_tables
+    from marlin.operators.upsert import stored_table, upsert_elements
+    from marlin.sources.map_xml import parse_elements
+
+    store = str(tmp_path_factory.mktemp("halfway"))
+    # made-up elements: the second batch renews one of the first and adds another
+    old = parse_elements(_rows_df(spark, ['<node id="1" version="1"><tag k="a" v="b"/></node>', '<node id="2" version="1"/>']))
+    new = parse_elements(_rows_df(spark, ['<node id="1" version="2"/>', '<node id="3" version="1"/>']))
+
+    def state():
+        tables = [stored_table(spark, store, name).collect() for name in ("nodes", "nodes_tags")]
+        return sorted((r["id"], r["version"]) for r in tables[0]), len(tables[1])
+
+    def stops(current):
+        failing = current.select(F.raise_error(F.lit("stopped")).cast("string").alias("x"))
+        return {"nodes": shape_map_tables(current)["nodes"], "nodes_tags": failing}
+
+    upsert_elements(old, store, shape_map_tables)
+    with pytest.raises(Exception, match="stopped"):
+        upsert_elements(new, store, stops)
+    assert state() == ([(1, 1), (2, 1)], 1)
+    for _ in range(2):  # the replay, and a repeated one
+        upsert_elements(new, store, shape_map_tables)
+        assert state() == ([(1, 2), (2, 1), (3, 1)], 0)

@@ -80,7 +80,7 @@ def test_late_versions_and_dropped_tags(spark, tmp_path_factory):
         spark.createDataFrame(rows, "extract string, line_no long, xml string").coalesce(1).write.parquet(
             os.path.join(base, f"p{i}")
         )
-        S.start_map_load(spark, src, out + "/ck", out + "/t", n_buckets=4).awaitTermination()
+        S.start_map_load(spark, src, out + "/ck", out + "/t").awaitTermination()
     tables = {n: rows_of(S.current_table(spark, out + "/t", n).collect()) for n in S.TABLES}
     assert [r[:3] for r in tables["nodes"]] == [(1, 1.0, 2.0), (2, 1.0, 1.0)]
     assert tables["nodes_tags"] == [(1, "amenity", "cafe", "regular")]
