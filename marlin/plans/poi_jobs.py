@@ -29,11 +29,17 @@ def poi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(feature_matrix(clean_dataset(spark, data_dir)), run_dir(spark, "poi_matrix"))
 
 
-def logistic_fitter(C: float = CHOSEN_C, k: int = len(FEATURES), pca=None, whiten: bool = False):
-    """Min-max scaling, k-best selection, optional PCA, then balanced L2 logistic regression."""
+def logistic_fitter(C: float = CHOSEN_C, k: int = len(FEATURES), pca=None, whiten: bool = False, class_weight="balanced"):
+    """Min-max scaling, k-best selection, optional PCA, then L2 logistic regression.
+
+    ``class_weight`` is "balanced" or the weight of a person of interest against any other.
+    """
 
     def make_clf(sel):
-        return MD.fit_logistic(MD.balanced_weight(sel), C)[()]
+        if class_weight == "balanced":
+            return MD.fit_logistic(MD.balanced_weight(sel), C)[()]
+        weight = F.when(F.col("label") > 0.5, float(class_weight)).otherwise(1.0)
+        return MD.fit_logistic(sel.withColumn("weight", weight), C)[()]
 
     return lambda train: MD.fit_chain(train, FEATURES, make_clf, k, pca, whiten)
 
@@ -120,11 +126,10 @@ def poi_evaluate_holdout(spark: SparkSession, data_dir: str, n_iter: int = 3, se
     )
 
 
-def poi_evaluate_pooled(spark: SparkSession, data_dir: str, n_splits: int = 10, seed: int = 42) -> DataFrame:
+def poi_evaluate_pooled(spark: SparkSession, data_dir: str, n_splits: int = 1000, seed: int = 42) -> DataFrame:
     """The chosen logistic chain refitted on each stratified split, all splits in one batched fit."""
     return EV.pooled_logistic(
-        poi_matrix(spark, data_dir), FEATURES, "person_id", CHOSEN_C, len(FEATURES), run_dir(spark, "poi_pooled_roles"),
-        n_splits, 0.1, seed,
+        poi_matrix(spark, data_dir), FEATURES, "person_id", CHOSEN_C, len(FEATURES), n_splits, 0.1, seed
     )
 
 
@@ -134,7 +139,11 @@ def poi_evaluate_fitted(spark: SparkSession, data_dir: str, n_splits: int = 1000
     return EV.evaluate_fitted(model, data, "person_id", n_splits, 0.3, seed)
 
 
-GRID = {"C": [1e-8, 1.0], "k": [10, 17]}
+GRID = {
+    "C": [1e-8, 1e-7, 1e-5, 1e-3, 1e-2, 0.1, 1.0, 10.0],
+    "k": [7, 9, 10, 12, 17, len(FEATURES)],
+    "class_weight": ["balanced", 8, 10, 12],
+}
 
 
 def _grid(spark, data_dir, n_splits: int, seed: int):
@@ -142,16 +151,19 @@ def _grid(spark, data_dir, n_splits: int, seed: int):
     held_out = stratified_splits(data, "person_id", "label", 1, 0.2, seed).select("person_id")
     train = data.join(held_out, "person_id", "left_anti")
     table, best = EV.grid_search_logistic(
-        train, FEATURES, GRID, "person_id", run_dir(spark, "poi_grid_roles"), n_splits, 0.1, seed
+        train, FEATURES, GRID, "person_id", n_splits, 0.1, seed
     )
     return table, best, train
 
 
 def poi_grid_search(spark: SparkSession, data_dir: str, n_splits: int = 10, seed: int = 42) -> DataFrame:
-    """Score table of the grid; the best point (by F1) is refitted on the training rows."""
+    """Score table of the grid; the best point (by F1) is refitted on the training rows and saved as ``bundle``."""
     table, best, train = _grid(spark, data_dir, n_splits, seed)
-    model = logistic_fitter(best["C"], best["k"])(train)
-    return table.withColumn("refit_n_features", F.when(F.col("best"), F.lit(len(model.selected))))
+    model, path = logistic_fitter(**best)(train), run_dir(spark, "poi_grid_search")
+    save_bundle(model, train, FEATURES, path)
+    return table.withColumn("refit_n_features", F.when(F.col("best"), F.lit(len(model.selected)))).withColumn(
+        "bundle", F.when(F.col("best"), F.lit(path))
+    )
 
 
 def poi_tune_per_metric(spark: SparkSession, data_dir: str, n_splits: int = 10, seed: int = 42) -> DataFrame:
@@ -191,7 +203,7 @@ def poi_model_bundle(spark: SparkSession, data_dir: str, n_splits: int = 1000) -
     return scores.select(F.lit(path).alias("bundle"), F.lit(len(features)).alias("n_features"), "*")
 
 
-def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits: int = 10, seed: int = 42) -> DataFrame:
+def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits: int = 1000, seed: int = 42) -> DataFrame:
     """Prepare records, compare four models, save the best by F1 and re-test it on stratified splits."""
     data = poi_matrix(spark, data_dir)
     candidates = model_candidates()
@@ -204,10 +216,10 @@ def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits
         save_bundle(final, data, FEATURES, path)
     if chosen == "logistic_regression":
         retest = EV.pooled_logistic(
-            data, FEATURES, "person_id", CHOSEN_C, len(FEATURES), run_dir(spark, "poi_identifier_roles"), n_splits, 0.1, seed
+            data, FEATURES, "person_id", CHOSEN_C, len(FEATURES), n_splits, 0.1, seed
         ).first()
-    else:
-        retest = EV.evaluate_pooled(data, candidates[chosen], "person_id", n_splits, 0.1, seed).first()
+    else:  # these are refitted split by split
+        retest = EV.evaluate_pooled(data, candidates[chosen], "person_id", 10, 0.1, seed).first()
     out = [
         (m, float(r["precision"]), float(r["recall"]), float(r["f1"]), m == chosen,
          *((float(retest["precision"] or 0.0), float(retest["recall"] or 0.0), float(retest["f1"] or 0.0)) if m == chosen else (None, None, None)))
