@@ -84,17 +84,18 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shard and place of every document, with neighbours alike in language, source and length."""
+    """Write all documents as shards, with neighbours alike in language, source and length, and list what the shards hold."""
     docs = read_table(spark, sf_dir, "documents")
+    written = sharding.write_shards(docs, run_dir(spark, "shards"), ["lang", "source", "n_chars"], N_SHARDS)
     text = F.coalesce(F.col("text"), F.lit(""))
-    keep = {
-        "doc_id": F.col("doc_id"),
-        "size": (F.octet_length(text) + 8).cast("long"),
-        "text_crc32": F.crc32(text),
-    }
-    placed = sharding.assign_shards(docs, ["lang", "source", "n_chars"], N_SHARDS, keep)
-    return placed.select(
-        *keep, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return written.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -28,7 +28,7 @@ from marlin.llm import (
     toxicity,
     warc,
 )
-from marlin.session import run_dir
+from marlin.session import run_dir, write_table
 
 SCHEMA = "doc_id long, text string, fingerprint string, row int, label int"
 WORDS = "river stone apple cloud train seven green Éclair house window paper light north ocean table".split()
@@ -265,16 +265,28 @@ def test_hilbert_curve_steps_to_neighbours(spark):
     assert all(sum(abs(a[k] - b[k]) for k in range(3)) == 1 for a, b in zip(rows, rows[1:]))
 
 
-def test_shards_are_even_and_gapless(docs, nothing):
+def test_shards_are_even_and_gapless(spark, docs, nothing):
+    table = write_table(docs, run_dir(spark, "test"))
+    everything = sorted(map(str, docs.collect()))
     for n in (1, 7, 24, 100):
-        placed = sharding.assign_shards(docs, ["fingerprint", "row", "doc_id"], n, {"doc_id": F.col("doc_id")}).collect()
+        placed = sharding.write_shards(table, run_dir(spark, "test"), ["fingerprint", "row", "doc_id"], n)
         slots: dict[int, list[int]] = {}
-        for r in placed:
+        for r in placed.collect():
             slots.setdefault(r.shard, []).append(r.slot)
         sizes = [len(slots.get(k, [])) for k in range(n)]
         assert sum(sizes) == docs.count() and max(sizes) - min(sizes) <= 1 and set(slots) <= set(range(n))
         assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sharding.assign_shards(nothing, ["row"], 3, {"doc_id": F.col("doc_id")}).count() == 0
+        assert sorted(map(str, placed.select(*docs.columns).collect())) == everything
+    empty = write_table(nothing, run_dir(spark, "test"))
+    assert sharding.write_shards(empty, run_dir(spark, "test"), ["row"], 3).count() == 0
+
+
+def test_shard_files_tell_apart_values_with_a_common_beginning(spark):
+    rows = spark.range(4000).select("id", F.format_string("https://example.org/%d", F.col("id") % 4).alias("source"))
+    table, path = write_table(rows.repartition(3), run_dir(spark, "test")), run_dir(spark, "test")
+    sharding.write_shards(table, path, ["source", "id"], 16)
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_path")).agg(F.count_distinct("source").alias("n"), F.count("*").alias("rows"))
+    assert [(r.n, r.rows) for r in files.collect()] == [(1, 250)] * 16
 
 
 def test_quality_counts_equal_a_count_by_hand():
