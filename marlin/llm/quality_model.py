@@ -123,8 +123,8 @@ def train(docs: DataFrame, text: str = "text", texts: int = 4000, longest: int =
     patterns = dict(zip(codes.tolist(), chance.tolist()))
     share = 2 * texts / sum(r["count"] for r in found)
     sample = docs.select(docs[text].alias("text")).where((F.octet_length("text") <= longest) & (F.octet_length("text") > 0))
-    sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct().limit(4 * texts)
-    sample = sorted(r["text"].encode() for r in sample.collect())
+    sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+    sample = [r["text"].encode() for r in sample.orderBy(F.xxhash64("text"), "text").limit(4 * texts).collect()]
     labels = np.array([patterns.get(_pattern(t), 0.5) for t in sample])
     chosen = [k for side in (labels >= 0.5, labels < 0.5) for k in np.flatnonzero(side)[: texts // 2]]
     rows = [(*hashed(sample[k]), labels[k]) for k in chosen]

@@ -342,3 +342,14 @@ def test_quality_scores_without_labels(spark, docs, nothing):
     model = quality_model.train(learned)
     assert accuracy(quality_model.score(rest, model, ["bad"]).collect(), lambda r: int(r.score < 0.5)) > 0.9
     assert quality_model.score(docs, quality_model.train(nothing), ["doc_id"]).count() == docs.count()
+
+
+def test_quality_of_texts_late_in_the_alphabet(spark):
+    """Made-up texts: all bad ones and half of the good ones are Greek, the other good ones Latin."""
+    rng = random.Random(11)
+    greek = "ποτάμι πέτρα μήλο σύννεφο τρένο πράσινο σπίτι παράθυρο χαρτί φως βορράς τραπέζι".split()
+    said = lambda words: " ".join(rng.choice(words) + rng.choice(["", "", "", "."]) for _ in range(60))
+    rows = [(k, said(greek) + " | *** ### " * 4 if k % 8 == 0 else said(greek if k % 2 else WORDS[:7])) for k in range(1200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = quality_model.score(frame.where("doc_id % 2 = 1"), quality_model.train(frame, texts=200), ["doc_id"]).collect()
+    assert sum(r.score >= 0.5 for r in scores) > 0.95 * len(scores)
