@@ -52,13 +52,15 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, docs: DataFrame, sf_dir: str, label: str, rows: int = 5000) -> DataFrame:
-    """Texts with a label: up to ``rows`` documents for each of its values 0 and 1, chosen by a hash of their ids.
+    """Texts with a label: up to ``rows`` different ones for each of its values 0 and 1, chosen by a hash of their ids.
 
-    Leaves out the fifth of documents that is held out to measure accuracy. The chosen ids are few, so
-    they are sent to the documents and no text is shuffled.
+    Leaves out the fifth of documents that is held out to measure accuracy. Copies of a text are found by
+    its hash and count once. The chosen ids are few, so they are sent to the documents and no text is shuffled.
     """
     labels = read_table(spark, sf_dir, "labels").select("doc_id", label).where(~held_out(F.col("doc_id")))
-    pick = lambda value: labels.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(labels, "doc_id")
+    different = hashes.groupBy(label, "text_hash").agg(F.min("doc_id").alias("doc_id")).select("doc_id", label)
+    pick = lambda value: different.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(pick(0).unionAll(pick(1))), "doc_id")
 
 

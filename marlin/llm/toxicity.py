@@ -144,9 +144,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", toxic_t
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[label].alias("label"))
     rows = rows.where((F.octet_length("text") <= longest) & (F.octet_length("text") > 0))
-    pick = lambda value, n: [
-        normalised(r["text"].encode()) for r in rows.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(n).collect()
-    ]
+    rows = rows.distinct().orderBy(F.xxhash64("text"), "text")
+    pick = lambda value, n: [normalised(r["text"].encode()) for r in rows.where(F.col("label") == value).limit(n).collect()]
     toxic, ordinary = without_copies(pick(1, toxic_texts)), without_copies(pick(0, ordinary_texts))
     split = lambda texts: ([t for k, t in enumerate(texts) if k % 4], texts[::4])
     (toxic, toxic_rest), (ordinary, ordinary_rest) = split(toxic), split(ordinary)

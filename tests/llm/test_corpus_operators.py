@@ -20,6 +20,7 @@ from marlin.llm import (
     chat,
     components,
     decontamination,
+    jobs,
     quality_model,
     quality_rules,
     sharding,
@@ -353,3 +354,16 @@ def test_quality_of_texts_late_in_the_alphabet(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     scores = quality_model.score(frame.where("doc_id % 2 = 1"), quality_model.train(frame, texts=200), ["doc_id"]).collect()
     assert sum(r.score >= 0.5 for r in scores) > 0.95 * len(scores)
+
+
+def test_copies_of_a_toxic_text_count_once(spark):
+    """Made-up texts; one toxic text has far more copies than the sample has rows."""
+    learned, rest = labelled_texts(spark, lambda rng: " " + " ".join(rng.choices(["blorghead", "snivelwit", "grubface"], k=4)))
+    copied = learned.where("bad = 1").orderBy(F.xxhash64("text")).limit(1).drop("doc_id").crossJoin(spark.range(1000, 1500).toDF("doc_id"))
+    table = learned.unionByName(copied).persist()
+    model = toxicity.train(table, label="bad", toxic_texts=100)
+    assert accuracy(toxicity.score(rest, model, ["doc_id", "bad"]).collect(), lambda r: int(r.score >= 0.5)) > 0.95
+    folder = run_dir(spark, "test")
+    write_table(table.select("doc_id", F.col("bad").alias("toxic")), f"{folder}/labels.parquet")
+    found = jobs.labelled(spark, table, folder, "toxic", rows=60).where("toxic = 1")
+    assert found.select("text").distinct().count() == found.count() == 60
