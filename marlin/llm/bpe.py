@@ -6,14 +6,18 @@ starts, and a two-level bitmap of the filled buckets gives the next rank by
 find-first-set. Entries whose pair has changed meanwhile are skipped when they
 surface, so a pre-token of n bytes costs O(n log n) however long it is.
 
-Null texts count as empty and give an empty list of ids.
+Null texts count as empty and give an empty list of ids. Repeated rows stay and get equal ids. A column of
+the input that has the name of a new one is replaced by it.
+
+The ids of words met before are remembered, up to a number of bytes, and forgotten when a task ends: Python
+workers outlive their tasks.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
@@ -74,35 +78,39 @@ class RankQueue:
         return rank, self.buckets.pop(rank)
 
 
+@lru_cache(maxsize=1)
+def merge_table(tokens: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of two tokens that can merge (left id * 2^32 + right id) and the rank of the result."""
+    ranks, found = {token: rank for rank, token in enumerate(tokens) if token}, []
+    for rank, token in enumerate(tokens):
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                found.append((left << 32 | right, rank))
+    keys, merged = np.array(sorted(found), np.int64).reshape(-1, 2).T
+    return np.append(keys, 1 << 62), np.append(merged, -1)
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary.
 
-    ``memo_entries`` bounds the memory of recently met words.
+    ``memo_bytes`` bounds the memory of recently met words.
     """
 
     #: Pre-tokens of more bytes have a queue of their own; the others share one.
     LONG = 64
 
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, memo_entries: int = 500_000):
-        self.tokens, self.memo_entries = tokens, memo_entries
+    #: Bytes that a remembered word takes besides its characters and ids.
+    ENTRY = 200
+
+    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, memo_bytes: int = 64_000_000):
+        self.tokens, self.memo_bytes, self.held = tokens, memo_bytes, 0
         self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
         self.lengths = np.array([len(token) for token in tokens])
         self.findall = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
 
-    @cached_property
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted keys of two tokens that can merge (left id * 2^32 + right id) and the rank of the result."""
-        ranks, found = self.ranks, []
-        for rank, token in enumerate(self.tokens):
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    found.append((left << 32 | right, rank))
-        keys, merged = np.array(sorted(found), np.int64).reshape(-1, 2).T
-        return np.append(keys, 1 << 62), np.append(merged, -1)
-
     def merge_long(self, piece: bytes) -> bytes:
         """Ids of one pre-token: the pair of lowest rank merges first, the leftmost one among equals."""
         ranks, lengths, n = self.ranks, self.lengths.tolist(), len(piece)
@@ -148,7 +156,7 @@ class ByteBpe:
         """
         text = np.frombuffer(b"".join(pieces), np.uint8)
         n, sizes = len(text), np.array([len(p) for p in pieces])
-        keys, merged = self.pairs
+        keys, merged = merge_table(tuple(self.tokens))
         owner = np.append(np.repeat(np.arange(len(pieces)), sizes), -1)
         token = np.append(np.array([self.ranks[bytes([b])] for b in range(256)])[text], 0)
         end, before = np.arange(1, n + 2), np.arange(-1, n)
@@ -201,9 +209,10 @@ class ByteBpe:
 
     def _learn(self, stretches: set[str]) -> None:
         """Put the ids of stretches of text that aren't known yet into ``self.stretches``."""
-        if len(self.stretches) + len(self.pieces) > self.memo_entries:
+        if self.held > self.memo_bytes:
             self.stretches.clear()
             self.pieces.clear()
+            self.held = 0
         cut = {s: self.findall(s) for s in stretches - self.stretches.keys()}
         unseen = list({p for parts in cut.values() for p in parts} - self.pieces.keys())
         raw = [p.encode() for p in unseen]
@@ -219,8 +228,9 @@ class ByteBpe:
             self.pieces.update(zip([t for t, _ in short], self.merge_short([p for _, p in short])))
         for stretch, parts in cut.items():
             self.stretches[stretch] = b"".join([self.pieces[p] for p in parts])
+        self.held += sum(self.ENTRY + 6 * len(text) for text in (*cut, *unseen))
 
-    def encode(self, texts: list[str], at_once: int = 6_000_000) -> list[bytes]:
+    def encode(self, texts: list[str], at_once: int = 2_000_000) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.
 
         No pre-token spans a change from visible to blank characters, so texts are cut there into
@@ -245,12 +255,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=1)
-def encoder(tokens: tuple[bytes, ...]) -> ByteBpe:
-    """One encoder for all tasks that a Python worker runs, so that each finds the words of the earlier ones."""
-    return ByteBpe(list(tokens))
-
-
 def ids_column(encoded: list[bytes]) -> pa.Array:
     """Encoded texts as an Arrow column of integer lists, sharing one buffer."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
@@ -268,7 +272,7 @@ def encode_column(
     tokens = load_ranks(ranks)
 
     def batches(source):
-        bpe = encoder(tuple(tokens))
+        bpe = ByteBpe(tokens)
         for batch in source:
             encoded = bpe.encode([t or "" for t in batch.column(batch.num_columns - 1).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids_column(encoded)], [*keep, ids])
@@ -283,7 +287,7 @@ def decode_column(frame: DataFrame, ranks: str, ids: str = "token_ids", decoded:
     tokens = load_ranks(ranks)
 
     def batches(source):
-        bpe = encoder(tuple(tokens))
+        bpe = ByteBpe(tokens)
         for batch in source:
             rows = batch.column(batch.num_columns - 1)
             out = [bpe.decode(row.values.to_numpy()) if row.is_valid else b"" for row in rows]
@@ -303,7 +307,7 @@ def digests(frame: DataFrame, ranks: str, ids: str = "token_ids") -> DataFrame:
     tokens = load_ranks(ranks)
 
     def batches(source):
-        bpe = encoder(tuple(tokens))
+        bpe = ByteBpe(tokens)
         for batch in source:
             rows = [row.values.to_numpy() if row.is_valid else np.empty(0, "<i4") for row in batch.column(batch.num_columns - 1)]
             columns = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marlin.llm import (
     bpe,
     decontamination,
+    exact_dedup,
     quality_model,
     quality_rules,
     sharding,
@@ -126,3 +127,9 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, ranks = read_table(spark, sf_dir, "documents"), bpe.rank_file()
     encoded = bpe.encode_column(docs.select("doc_id", "text"), ranks)
     return bpe.digests(encoded, ranks)
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the newest one of the same text, which alone stays; letter case from A to Z doesn't count."""
+    groups = exact_dedup.duplicate_groups(read_table(spark, sf_dir, "documents"), largest=True)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

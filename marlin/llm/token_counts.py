@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marlin.llm.bpe import encoder, load_ranks
+from marlin.llm.bpe import ByteBpe, load_ranks
 from marlin.llm.texts import add_columns
 
 
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, ranks: str, end_id: int, text:
         raise ValueError(f"{end_id} is the id of a token")
 
     def make():
-        encode = encoder(tuple(tokens)).encode
+        encode = ByteBpe(tokens).encode
         return lambda texts: [[np.frombuffer(i, "<u4").astype(kind).tobytes() for i in encode([t.decode() for t in texts])]]
 
     ids = add_columns(docs, [], text, [T.StructField("ids", T.BinaryType())], make)
