@@ -17,6 +17,7 @@ from marlin.llm import (
     quality_rules,
     sharding,
     simhash,
+    source_divergence,
     token_counts,
     toxicity,
     warc,
@@ -133,3 +134,8 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the newest one of the same text, which alone stays; letter case from A to Z doesn't count."""
     groups = exact_dedup.duplicate_groups(read_table(spark, sf_dir, "documents"), largest=True)
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the others, and the terms that mark it within its language."""
+    return source_divergence.audit(read_table(spark, sf_dir, "documents"))
