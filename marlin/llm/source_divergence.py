@@ -1,8 +1,8 @@
 """How the words of each source differ from those of other sources and of its whole language.
 
 Texts are factored into chunks, the runs of characters between blanks. Each document's chunks are counted
-in bulk; each distinct chunk of the corpus is cut into terms once, and its terms are joined back to the counts of
-all sources. Few sources share a rare chunk, so counts are combined by chunk before terms are formed.
+in bulk and the counts meet by chunk. There each distinct chunk of the corpus is cut into terms once, and its
+terms take over the counts of all sources that have it. Counts of equal terms are combined before they are shuffled.
 
 All arithmetic is on whole numbers: a term's share is p = 1 + floor(10^9 (n + 1) / (N + V)) with n its occurrences, N those
 of all kept terms and V their number, and two shares differ by floor((p - q)^2 / q).
@@ -10,6 +10,7 @@ of all kept terms and V their number, and two shares differ by floor((p - q)^2 /
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marlin.llm.exact_dedup import LOWER, UPPER
 from marlin.llm.sizes import broadcast_up_to
 from marlin.session import run_dir, write_table
 
-#: A run of letters; all characters beyond ASCII count as letters.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: A run of letters in UTF-8; all characters beyond ASCII count as letters.
+TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
 
-#: A term is kept if this many documents of the language have it. Where fewer have a chunk, the first and the last name all of them.
+#: A term is kept if this many documents of the language have it. Where fewer do, the first and the last name all of them.
 LEAST_DOCUMENTS = 3
 
 #: Bytes of text that one pass of the counting works on, and cells of the matrix in which sources are compared.
@@ -57,7 +57,7 @@ def _counted(lang: pa.Array, source: pa.Array, rows: pa.Array, texts: list[bytes
     columns = {
         "lang": lang.dictionary.take(pa.array(group // max(len(source.dictionary), 1))),
         "source": source.dictionary.take(pa.array(group % max(len(source.dictionary), 1))),
-        "chunk": chunks.dictionary.take(pa.array(order[chunk])).cast(pa.string()),
+        "chunk": chunks.dictionary.take(pa.array(order[chunk])),
         "n": pa.array(np.add.reduceat(n, starts) if len(starts) else n, pa.int64()),
         "n_docs": pa.array(ends - starts + 1, pa.int64()),
         "first_doc": pa.array(at[doc[starts]], pa.int64()),
@@ -79,41 +79,93 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start = stop
 
 
-def _term_counts(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(lang, source, term, n) of the kept terms, and (lang, term, n) of whole languages."""
-    schema = "lang string, source string, chunk string, n long, n_docs long, first_doc long, last_doc long"
+def _add(states: dict, key: object, n: int, many: bool, first: int, last: int) -> None:
+    """Add occurrences in some documents to a state: their number, whether the documents are many, and else which two."""
+    state = states.get(key)
+    if state is None:
+        states[key] = [n, many, first, last]
+        return
+    state[0] += n
+    if not state[1]:
+        if many or len({state[2], state[3], first, last}) >= LEAST_DOCUMENTS:
+            state[1] = True
+        else:
+            state[2], state[3] = min(state[2], first), max(state[3], last)
+
+
+def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of terms from counts of chunks, which come sorted so that each distinct one is cut once."""
+    current, terms = None, []
+    for batch in batches:
+        states = {}
+        for chunk, lang, source, n, n_docs, first, last in zip(*(c.to_pylist() for c in batch.columns)):
+            if chunk != current:
+                current, terms = chunk, TERM.findall(chunk.lower())  # lower() changes only A to Z in bytes
+            for term in terms:
+                _add(states, (lang, term, source), n, n_docs >= LEAST_DOCUMENTS, first, last)
+        if states:
+            columns = [*zip(*states), *zip(*states.values())]
+            types = [pa.string(), pa.binary(), pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
+            names = ["lang", "term", "source", "n", "many", "first", "last"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def _keep_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each term with enough documents, from counts that come sorted by language and term."""
+    current, documents, counts, found = None, {}, {}, []
+
+    def close() -> None:
+        if current is not None and documents[None][1]:
+            found.append((*current, documents[None][0], list(counts), list(counts.values())))
+
+    def flush() -> pa.RecordBatch:
+        types = [pa.string(), pa.binary(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
+        columns = zip(*found) if found else [[]] * len(types)
+        names = ["lang", "term", "n", "sources", "counts"]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    for batch in batches:
+        for lang, term, source, *state in zip(*(c.to_pylist() for c in batch.columns)):
+            if (lang, term) != current:
+                close()
+                current, documents, counts = (lang, term), {}, {}
+            _add(documents, None, *state)
+            counts[source] = counts.get(source, 0) + state[0]
+        yield flush()
+        found = []
+    close()
+    yield flush()
+
+
+def _kept_terms(docs: DataFrame) -> DataFrame:
+    """lang, term, n, sources and counts of each kept term: its occurrences in the language and in each source that has it."""
+    schema = "lang string, source string, chunk binary, n long, n_docs long, first_doc long, last_doc long"
     found = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_count_chunks, schema).repartition("chunk")
-    counts = found.groupBy("chunk", "lang", "source").agg(
+    chunks = found.groupBy("chunk", "lang", "source").agg(
         F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first"), F.max("last_doc").alias("last")
     )
-    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    cut = counts.select("chunk").distinct().select("chunk", terms.alias("terms")).where(F.size("terms") > 0)
-    joined = counts.join(cut, "chunk").withColumn("term", F.explode("terms"))
-
-    by_source = joined.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.max("n_docs").alias("most"))
-    by_source = write_table(by_source, f"{folder}/by_source")
-    rare = joined.where(F.col("n_docs") < LEAST_DOCUMENTS)
-    rare = rare.select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct()
-    rare = rare.groupBy("lang", "term").agg(F.count("*").alias("n_docs"))
-    in_language = by_source.groupBy("lang", "term").agg(F.sum("n").alias("n"), F.max("most").alias("most"))
-    kept = in_language.join(rare, ["lang", "term"], "left").where(
-        (F.col("most") >= LEAST_DOCUMENTS) | (F.col("n_docs") >= LEAST_DOCUMENTS)
-    )
-    kept = write_table(kept.select("lang", "term", "n"), f"{folder}/kept")
-    return by_source.select("lang", "source", "term", "n").join(kept.select("lang", "term"), ["lang", "term"]), kept
+    schema = "lang string, term binary, source string, n long, many boolean, first long, last long"
+    terms = chunks.sortWithinPartitions("chunk").mapInArrow(_cut_chunks, schema)
+    terms = terms.repartition("lang", "term").sortWithinPartitions("lang", "term")
+    kept = terms.mapInArrow(_keep_terms, "lang string, term binary, n long, sources array<string>, counts array<long>")
+    return kept.withColumn("term", F.col("term").cast("string"))
 
 
-def _share(n: Column | str, total: str, kinds: str) -> Column:
+def _share(n: Column, total: Column, kinds: Column) -> Column:
     """1 + floor(10^9 (n + 1) / (total + kinds)), exactly."""
-    return F.call_function("div", F.lit(10**9).cast("decimal(10,0)") * (n + F.lit(1)), F.col(total) + F.col(kinds)) + 1
+    return F.call_function("div", F.lit(10**9).cast("decimal(10,0)") * (n + F.lit(1)), total + kinds) + 1
 
 
 def _compare(key: tuple, terms: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
     """Sums of the differences between all sources of a language, over one slice of its kept terms."""
-    names, absent = sources["source"].to_numpy(), sources["absent"].to_numpy(np.int64)
-    codes, found = pd.factorize(terms["term"])
-    shares = np.tile(absent, (len(found), 1))
-    shares[codes, pd.Index(names).get_indexer(terms["source"])] = terms["p"]
+    names = sources["source"].to_numpy()
+    whole = (sources["total"] + sources["kinds"]).tolist()
+    place = dict(zip(names, range(len(names))))
+    shares = np.tile(np.array([1 + 10**9 // max(w, 1) for w in whole]), (len(terms), 1))
+    for row, uses, counts in zip(shares, terms["sources"], terms["counts"]):
+        for source, n in zip(uses, counts.tolist()):
+            k = place[source]
+            row[k] = 1 + 10**9 * (n + 1) // whole[k]
     out = []
     for k, name in enumerate(names):
         other = shares[:, k : k + 1]
@@ -135,29 +187,27 @@ def audit(docs: DataFrame, lang: str = "lang", source: str = "source", text: str
     folder = run_dir(docs.sparkSession, "source_divergence")
     named = {"lang": lang, "source": source, "text": text}
     docs = docs.select(*(F.coalesce(docs[c].cast("string"), F.lit("")).alias(name) for name, c in named.items()))
-    by_source, kept = _term_counts(docs, folder)
-
+    kept = write_table(_kept_terms(docs), f"{folder}/kept")
     languages = kept.groupBy("lang").agg(F.count("*").alias("kinds"), F.sum("n").alias("lang_total"))
-    totals = by_source.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
-    sources = sources.withColumn("n_sources", F.count("*").over(Window.partitionBy("lang"))).na.fill(0)
-    slices = F.ceil((F.col("kinds") * F.col("n_sources") + 1) / CELLS).cast("int")
-    absent = F.when(F.col("kinds") > 0, _share(F.lit(0), "total", "kinds")).otherwise(1)
-    sources = write_table(sources.withColumns({"slices": slices, "absent": absent}), f"{folder}/sources")
-
-    sized = by_source.join(broadcast_up_to(sources, 100_000), ["lang", "source"])
-    sized = sized.withColumn("p", _share(F.col("n"), "total", "kinds"))
-    slice_of_term = F.pmod(F.xxhash64("term"), F.col("slices")).cast("int").alias("slice")
-    left = sized.select("lang", slice_of_term, "source", "term", "p").groupBy("lang", "slice")
-    right = sources.select("lang", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "source", "absent")
-    sums = left.cogroup(right.groupBy("lang", "slice")).applyInPandas(_compare, "lang string, source string, item string, value long")
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    columns = ["lang", "source", "part", "item", "value", F.row_number().over(order).alias("rank")]
+    uses = kept.select("lang", "term", F.col("n").alias("lang_n"), F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("counts").alias("n"))))
+    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left").na.fill(0)
+    cells = F.col("kinds") * F.count("*").over(Window.partitionBy("lang"))
+    sources = write_table(sources.withColumn("slices", F.ceil((cells + 1) / CELLS).cast("int")), f"{folder}/sources")
+
+    slices = broadcast_up_to(sources.select("lang", "slices").distinct(), 100_000)
+    left = kept.join(slices, "lang").withColumn("slice", F.pmod(F.xxhash64("term"), "slices").cast("int"))
+    right = sources.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    left, right = left.select("lang", "slice", "sources", "counts"), right.select("lang", "slice", "source", "total", "kinds")
+    sums = left.groupBy("lang", "slice").cogroup(right.groupBy("lang", "slice"))
+    sums = sums.applyInPandas(_compare, "lang string, source string, item string, value long")
     pairs = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).withColumn("part", F.lit("pair"))
 
-    whole = kept.select("lang", "term", F.col("n").alias("lang_n"))
-    more = sized.join(whole, ["lang", "term"]).withColumn("q", _share(F.col("lang_n"), "lang_total", "kinds")).where("p > q")
-    terms = more.select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value")
-    )
+    sized = uses.join(broadcast_up_to(sources, 100_000), ["lang", "source"])
+    p = _share(F.col("n"), F.col("total"), F.col("kinds")).alias("p")
+    q = _share(F.col("lang_n"), F.col("lang_total"), F.col("kinds")).alias("q")
+    more = sized.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), p, q).where("p > q")
+    terms = more.withColumn("value", F.expr("(p - q) * (p - q) div q"))
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    columns = ["lang", "source", "part", "item", "value", F.row_number().over(order).alias("rank")]
     return pairs.select(*columns).unionAll(terms.select(*columns).where(F.col("rank") <= top))
