@@ -34,7 +34,7 @@ PASS_BYTES, CELLS = 8_000_000, 1_000_000
 
 
 def _counted(lang: pa.Array, source: pa.Array, rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-    """n, n_docs, first_doc and last_doc of each chunk in each source of a few documents."""
+    """n, n_docs, first_doc and the span to the last one of each chunk in each source of a few documents."""
     split = [text.split() for text in texts]
     chunks = pa.array([c for words in split for c in words], pa.binary()).dictionary_encode()
     order = pc.sort_indices(chunks.dictionary).to_numpy().astype(np.int64)
@@ -61,7 +61,7 @@ def _counted(lang: pa.Array, source: pa.Array, rows: pa.Array, texts: list[bytes
         "n": pa.array(np.add.reduceat(n, starts) if len(starts) else n, pa.int64()),
         "n_docs": pa.array(ends - starts + 1, pa.int64()),
         "first_doc": pa.array(at[doc[starts]], pa.int64()),
-        "last_doc": pa.array(at[doc[ends]], pa.int64()),
+        "span": pa.array(at[doc[ends]] - at[doc[starts]], pa.int64()),  # mostly 0, which takes no room in a shuffle
     }
     return pa.RecordBatch.from_pydict(columns)
 
@@ -104,9 +104,10 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for term in terms:
                 _add(states, (lang, term, source), n, n_docs >= LEAST_DOCUMENTS, first, last)
         if states:
-            columns = [*zip(*states), *zip(*states.values())]
+            spans = ((n, many, 0 if many else first, 0 if many else last - first) for n, many, first, last in states.values())
+            columns = [*zip(*states), *zip(*spans)]
             types = [pa.string(), pa.binary(), pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
-            names = ["lang", "term", "source", "n", "many", "first", "last"]
+            names = ["lang", "term", "source", "n", "many", "first", "span"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
@@ -125,12 +126,12 @@ def _keep_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     for batch in batches:
-        for lang, term, source, *state in zip(*(c.to_pylist() for c in batch.columns)):
+        for lang, term, source, n, many, first, span in zip(*(c.to_pylist() for c in batch.columns)):
             if (lang, term) != current:
                 close()
                 current, documents, counts = (lang, term), {}, {}
-            _add(documents, None, *state)
-            counts[source] = counts.get(source, 0) + state[0]
+            _add(documents, None, n, many, first, first + span)
+            counts[source] = counts.get(source, 0) + n
         yield flush()
         found = []
     close()
@@ -139,12 +140,13 @@ def _keep_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _kept_terms(docs: DataFrame) -> DataFrame:
     """lang, term, n, sources and counts of each kept term: its occurrences in the language and in each source that has it."""
-    schema = "lang string, source string, chunk binary, n long, n_docs long, first_doc long, last_doc long"
+    schema = "lang string, source string, chunk binary, n long, n_docs long, first_doc long, span long"
     found = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_count_chunks, schema).repartition("chunk")
+    last = F.max(F.col("first_doc") + F.col("span")).alias("last")
     chunks = found.groupBy("chunk", "lang", "source").agg(
-        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first"), F.max("last_doc").alias("last")
+        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first"), last
     )
-    schema = "lang string, term binary, source string, n long, many boolean, first long, last long"
+    schema = "lang string, term binary, source string, n long, many boolean, first long, span long"
     terms = chunks.sortWithinPartitions("chunk").mapInArrow(_cut_chunks, schema)
     terms = terms.repartition("lang", "term").sortWithinPartitions("lang", "term")
     kept = terms.mapInArrow(_keep_terms, "lang string, term binary, n long, sources array<string>, counts array<long>")
