@@ -10,9 +10,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marlin.operators import geography as G
 from marlin.operators import mapdata as M
 from marlin.operators.upsert import current_versions_view, stored_table, upsert_extract_rows
-from marlin.session import run_dir, shared_dir
+from marlin.session import run_dir, shared_dir, write_table
 from marlin.sources.map_xml import parse_elements
 from marlin.sources.tables import read_table
 
@@ -204,3 +205,50 @@ def street_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("street_type")
         .agg(F.count("*").alias("num"))
     )
+
+
+def map_way_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, box, closedness and missing nodes of every current way."""
+    current = write_table(_current(spark, data_dir, ("way", "node")), run_dir(spark, "map_way_geometry"))
+    return G.way_geometry(M.shape_ways(current), M.way_members(current), M.shape_nodes(current))
+
+
+#: Keys whose values tell what a place is for.
+PLACE_KEYS = ("amenity", "shop", "cuisine")
+
+#: Map areas are squares of a fiftieth of a degree.
+AREAS_PER_DEGREE = 50
+
+
+def tagged_places(current: DataFrame) -> DataFrame:
+    """(id, lat, lon, tags) of current nodes with a position; tags are the cleaned ones, each once."""
+    t = M.typed_attributes()
+    nodes = current.where(F.col("kind") == "node")
+    tags = F.array_distinct(M.clean_tag_array(M.tags_of(), M.LANGUAGE_KEYS)).alias("tags")
+    return nodes.select("id", t["lat"].alias("lat"), t["lon"].alias("lon"), tags).where("lat is not null and lon is not null")
+
+
+def area_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(lat_cell, lon_cell, key, value): amenities, shops and cuisines by map area, one row per node that has them."""
+    listed = F.filter("tags", lambda t: t["key"].isin(*PLACE_KEYS) & t["value"].isNotNull())
+    kinds = F.array_distinct(F.transform(listed, lambda t: F.struct(t["key"].alias("key"), t["value"].alias("value"))))
+    cells = [G.cell(F.col(c), AREAS_PER_DEGREE).alias(f"{c}_cell") for c in ("lat", "lon")]
+    return tagged_places(_current(spark, data_dir, ("node",))).select(*cells, F.inline(kinds))
+
+
+def map_area_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each kind of amenity, shop and cuisine is in each map area against the whole map."""
+    places = write_table(area_places(spark, data_dir), run_dir(spark, "map_area_comparison"))
+    return G.area_concentration(places, ["lat_cell", "lon_cell"])
+
+
+def map_duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of nodes of one kind and name within fifty metres, which were probably mapped twice."""
+    filled = lambda t: (t["type"] == "regular") & (t["value"] != "")
+    names = F.transform(F.filter("tags", lambda t: filled(t) & (t["key"] == "name")), lambda t: F.lower(F.trim(t["value"])))
+    kinds = F.filter("tags", lambda t: filled(t) & t["key"].isin("amenity", "shop"))
+    places = tagged_places(_current(spark, data_dir, ("node",))).withColumns({"names": F.array_distinct(names), "kinds": kinds})
+    places = places.where((F.size("names") > 0) & (F.size("kinds") > 0)).withColumn("name", F.explode("names")).where("name <> ''")
+    places = places.select("id", "lat", "lon", "name", F.explode("kinds").alias("kind"))
+    places = places.select("id", "lat", "lon", "name", F.col("kind.key").alias("key"), F.col("kind.value").alias("value"))
+    return G.close_pairs(write_table(places, run_dir(spark, "map_duplicate_places")), ["name", "key", "value"], 50.0)
