@@ -9,6 +9,7 @@ feature, as MLlib's own estimators do. ANOVA F scores are computed per
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -249,3 +250,35 @@ def covariance_spectrum(df: DataFrame, features: str = "features") -> np.ndarray
     _n, _mean, cov = covariance(df, features)
     eig = np.linalg.eigvalsh(cov)[::-1]
     return np.clip(eig, 0.0, None)
+
+
+def minka_count(spectrum: np.ndarray, n: int) -> int:
+    """Number of components with the highest evidence (Minka, Automatic choice of dimensionality for PCA, 2000).
+
+    ``spectrum`` holds the eigenvalues of the covariance of ``n`` rows, largest first; those that are zero don't count.
+    """
+    values = spectrum[spectrum > 1e-12 * max(spectrum[0], 1e-300)]
+    d, best = len(values), (-math.inf, 1)
+    for k in range(1, d):
+        rest = values[k:].mean()
+        angles = sum(math.lgamma((d - i) / 2) - (d - i) / 2 * math.log(math.pi) for i in range(k)) - k * math.log(2)
+        fit = -n / 2 * (np.log(values[:k]).sum() + (d - k) * math.log(rest))
+        smoothed = np.r_[values[:k], np.full(d - k, rest)]
+        curvature = 0.0
+        for i in range(k):
+            gaps = (1 / smoothed[i + 1 :] - 1 / smoothed[i]) * (values[i] - values[i + 1 :])
+            curvature += np.log(np.maximum(gaps, 1e-300)).sum() + math.log(n) * (d - i - 1)
+        free = d * k - k * (k + 1) / 2
+        evidence = angles + fit + (free + k) / 2 * math.log(2 * math.pi) - curvature / 2 - k / 2 * math.log(n)
+        best = max(best, (evidence, k))
+    return best[1]
+
+
+def component_count(spectrum: np.ndarray, wanted: str | float, n: int) -> int:
+    """``wanted`` is a number of components, the share of variance that the fewest must reach (below 1), or 'mle'."""
+    if wanted == "mle":
+        return minka_count(spectrum, n)
+    if float(wanted) >= 1:
+        return min(int(wanted), len(spectrum))
+    reached = np.cumsum(spectrum) >= float(wanted) * spectrum.sum() * (1 - 1e-12)
+    return int(np.argmax(reached)) + 1

@@ -8,12 +8,16 @@ copy instead of re-running the record preparation.
 from __future__ import annotations
 
 import json
+from itertools import product
 
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marlin.operators import evaluate as EV
 from marlin.operators import models as MD
+from marlin.operators import tuning as TU
 from marlin.operators.splits import random_split, stratified_splits
 from marlin.plans.people_jobs import FEATURES, clean_dataset, feature_matrix
 from marlin.session import run_dir, write_table
@@ -183,12 +187,17 @@ def save_bundle(model, dataset: DataFrame, features, path: str) -> None:
     """Write the fitted model, its dataset and feature list together under path."""
     spark = dataset.sparkSession
     spark.createDataFrame([(EV.chain_to_json(model),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/model")
+    if isinstance(model.classifier, MD.MLlibModel):
+        model.classifier.model.write().overwrite().save(f"{path}/mllib")
     spark.createDataFrame([(json.dumps(list(features)),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/features")
     dataset.write.mode("overwrite").parquet(f"{path}/dataset")
 
 
 def load_bundle(spark: SparkSession, path: str):
-    model = EV.chain_from_json(spark.read.text(f"{path}/model").first()["value"])
+    text = spark.read.text(f"{path}/model").first()["value"]
+    kind = json.loads(text).get("mllib", {}).get("kind")
+    readers = {"kmeans": KMeansModel, "forest": RandomForestClassificationModel}
+    model = EV.chain_from_json(text, readers[kind].load(f"{path}/mllib") if kind else None)
     features = json.loads(spark.read.text(f"{path}/features").first()["value"])
     return model, spark.read.parquet(f"{path}/dataset"), features
 
@@ -230,3 +239,40 @@ def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits
         "model string, precision double, recall double, f1 double, chosen boolean, "
         "retest_precision double, retest_recall double, retest_f1 double",
     )
+
+
+#: The full grids of the three tuned chains: features kept, inverse penalty strength, class weight and components.
+TUNING = {
+    "logistic_regression": ((7, 9, 12, 17, 21), "1e-7 1e-5 0.01 0.1 1 10", "8 10 12", "1 2 3"),
+    "linear_svc": ((9, 12, 15, 17, 20), "1e-15 1e-5 0.01 0.1 1 10 100", "8 10 12 15 20", "1 2 3 4 5 0.25 0.5 0.75 0.9"),
+    "rbf_svc": ((9, 15, 17, 21), "1e-5 0.01 0.1 1 10 100", "1 4 8 10 12 15 auto", "1 2 3 4 5 0.25 0.4 0.5 0.6 0.75 0.9 mle"),
+}
+
+
+def poi_tune_models(spark: SparkSession, data_dir: str, n_splits: int = 10, seed: int = 42) -> DataFrame:
+    """Score every setting of three classifier chains, refit and save the best of each, and test it on held-out persons.
+
+    The chains are saved in a new folder for ``poi_tune_models`` under the shared folder, one sub-folder per model.
+    """
+    data = poi_matrix(spark, data_dir)
+    folder = run_dir(spark, "poi_tune_models")
+    held_out = write_table(stratified_splits(data, "person_id", "label", 1, 0.2, seed), f"{folder}/held_out")
+    train = write_table(data.join(held_out, "person_id", "left_anti"), f"{folder}/train")
+    names = ("model", "k", "c", "w", "p", "whiten")
+    settings = [
+        dict(zip(names, (model, *point)))
+        for model, (k, *lists) in TUNING.items()
+        for point in product(k, *(v.split() for v in lists), (False, True))
+    ]
+    tests = stratified_splits(train, "person_id", "label", n_splits, 0.2, seed + 1)
+    f1 = TU.fit_chains(train, FEATURES, "person_id", tests, n_splits, settings)[0].mean(axis=1).tolist()
+    best = [max((i for i, s in enumerate(settings) if s["model"] == model), key=lambda i: (f1[i], -i)) for model in TUNING]
+    scores, chains = TU.fit_chains(data, FEATURES, "person_id", held_out, 1, [settings[i] for i in best])
+    ends = {}
+    for i, score, chain in zip(best, scores[:, 0].tolist(), chains):
+        save_bundle(chain, train, FEATURES, f"{folder}/{settings[i]['model']}")
+        ends[i] = (True, score)
+    rows = [(*s.values(), f1[i], *ends.get(i, (False, None))) for i, s in enumerate(settings)]
+    return spark.createDataFrame(
+        rows, "model string, k int, c string, w string, p string, whiten boolean, f1 double, best boolean, holdout_f1 double"
+    )
