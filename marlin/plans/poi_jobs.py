@@ -59,12 +59,12 @@ def rbf_svc_fitter(C: float = 1.0, gamma: float | None = None, k: int = PRESET_K
     )
 
 
-def forest_fitter(seed: int = 0):
-    return lambda train: MD.fit_chain(train, FEATURES, lambda s: MD.fit_random_forest(s, seed=seed), len(FEATURES), None)
+def forest_fitter(seed: int = 0, k: int = len(FEATURES)):
+    return lambda train: MD.fit_chain(train, FEATURES, lambda s: MD.fit_random_forest(s, seed=seed), k, None)
 
 
-def kmeans_fitter(seed: int = 0):
-    return lambda train: MD.fit_chain(train, FEATURES, lambda s: MD.fit_kmeans(s, seed=seed), len(FEATURES), None)
+def kmeans_fitter(seed: int = 0, k: int = len(FEATURES)):
+    return lambda train: MD.fit_chain(train, FEATURES, lambda s: MD.fit_kmeans(s, seed=seed), k, None)
 
 
 def _holdout_predictions(spark, data_dir, fitter, seed: int = 42, test_fraction: float = 0.3) -> DataFrame:
@@ -110,18 +110,19 @@ def poi_model_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_predictions(spark, data_dir, logistic_fitter(1e-3, PRESET_K, PRESET_VARIANCE))
 
 
-def model_candidates() -> dict:
+def model_candidates(k: int = len(FEATURES)) -> dict:
+    """The four compared models, each on the ``k`` features with the highest F score of its training rows."""
     return {
-        "logistic_regression": logistic_fitter(CHOSEN_C),
-        "rbf_svc": rbf_svc_fitter(C=1000.0, gamma=1e-4, pca=None, whiten=False, k=len(FEATURES)),
-        "random_forest": forest_fitter(),
-        "kmeans": kmeans_fitter(),
+        "logistic_regression": logistic_fitter(CHOSEN_C, k),
+        "rbf_svc": rbf_svc_fitter(C=1000.0, gamma=1e-4, pca=None, whiten=False, k=k),
+        "random_forest": forest_fitter(k=k),
+        "kmeans": kmeans_fitter(k=k),
     }
 
 
-def batched_candidates() -> dict:
+def batched_candidates(k: int = len(FEATURES)) -> dict:
     """Candidates that fit all splits together: the chosen logistic chain."""
-    return {"logistic_regression": lambda roles: EV.batched_logistic_predictions(roles, FEATURES, CHOSEN_C, len(FEATURES))}
+    return {"logistic_regression": lambda roles: EV.batched_logistic_predictions(roles, FEATURES, CHOSEN_C, k)}
 
 
 def poi_evaluate_holdout(spark: SparkSession, data_dir: str, n_iter: int = 3, seed: int = 42) -> DataFrame:
@@ -212,23 +213,21 @@ def poi_model_bundle(spark: SparkSession, data_dir: str, n_splits: int = 1000) -
     return scores.select(F.lit(path).alias("bundle"), F.lit(len(features)).alias("n_features"), "*")
 
 
-def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits: int = 1000, seed: int = 42) -> DataFrame:
-    """Prepare records, compare four models, save the best by F1 and re-test it on stratified splits."""
-    data = poi_matrix(spark, data_dir)
-    candidates = model_candidates()
-    comparison = EV.evaluate_holdout(data, candidates, "person_id", n_iter, 0.3, seed, batched_candidates())
+def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits: int = 1000, k: int = 10,
+                   seed: int = 42) -> DataFrame:
+    """Prepare records, compare four models on the ``k`` best features, save the best by F1, reload and re-test it.
+
+    The saved model is tested without refitting on ``n_splits`` stratified samples, whichever model it is. It has learned
+    from these rows too, so the comparison, not the re-test, tells how it does on new persons.
+    """
+    data, candidates = poi_matrix(spark, data_dir), model_candidates(k)
+    comparison = EV.evaluate_holdout(data, candidates, "person_id", n_iter, 0.3, seed, batched_candidates(k))
     rows = {r["model"]: r for r in comparison.collect()}
     chosen = max(sorted(rows), key=lambda m: rows[m]["f1"])
     path = run_dir(spark, "poi_identifier")
-    final = logistic_fitter(CHOSEN_C)(data)
-    if chosen == "logistic_regression":
-        save_bundle(final, data, FEATURES, path)
-    if chosen == "logistic_regression":
-        retest = EV.pooled_logistic(
-            data, FEATURES, "person_id", CHOSEN_C, len(FEATURES), n_splits, 0.1, seed
-        ).first()
-    else:  # these are refitted split by split
-        retest = EV.evaluate_pooled(data, candidates[chosen], "person_id", 10, 0.1, seed).first()
+    save_bundle(candidates[chosen](data), data, FEATURES, path)
+    model, dataset, _ = load_bundle(spark, path)
+    retest = EV.evaluate_fitted(model, dataset, "person_id", n_splits, 0.1, seed).first()
     out = [
         (m, float(r["precision"]), float(r["recall"]), float(r["f1"]), m == chosen,
          *((float(retest["precision"] or 0.0), float(retest["recall"] or 0.0), float(retest["f1"] or 0.0)) if m == chosen else (None, None, None)))
