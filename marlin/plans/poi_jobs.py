@@ -15,10 +15,11 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marlin.operators import comparison as CM
 from marlin.operators import evaluate as EV
 from marlin.operators import models as MD
 from marlin.operators import tuning as TU
-from marlin.operators.splits import random_split, stratified_splits
+from marlin.operators.splits import random_split, random_split_roles, stratified_splits
 from marlin.plans.people_jobs import FEATURES, clean_dataset, feature_matrix
 from marlin.session import run_dir, write_table
 
@@ -26,6 +27,7 @@ from marlin.session import run_dir, write_table
 PRESET_K = 17
 PRESET_VARIANCE = 0.5
 CHOSEN_C = 1e-8
+KERNEL_C, KERNEL_GAMMA = 1000.0, 1e-4
 
 
 def poi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,21 +116,22 @@ def model_candidates(k: int = len(FEATURES)) -> dict:
     """The four compared models, each on the ``k`` features with the highest F score of its training rows."""
     return {
         "logistic_regression": logistic_fitter(CHOSEN_C, k),
-        "rbf_svc": rbf_svc_fitter(C=1000.0, gamma=1e-4, pca=None, whiten=False, k=k),
+        "rbf_svc": rbf_svc_fitter(C=KERNEL_C, gamma=KERNEL_GAMMA, pca=None, whiten=False, k=k),
         "random_forest": forest_fitter(k=k),
         "kmeans": kmeans_fitter(k=k),
     }
 
 
-def batched_candidates(k: int = len(FEATURES)) -> dict:
-    """Candidates that fit all splits together: the chosen logistic chain."""
-    return {"logistic_regression": lambda roles: EV.batched_logistic_predictions(roles, FEATURES, CHOSEN_C, k)}
+def compared_counts(data: DataFrame, n_iter: int, k: int, seed: int) -> DataFrame:
+    """Confusion counts of the four models on each of ``n_iter`` random 70/30 splits; every stage is refitted on each."""
+    roles = random_split_roles(data.select("person_id"), "person_id", 0.3, seed, n_iter).where("role = 'test'")
+    tests = roles.select((F.col("split_id") + 1).alias("split_id"), "person_id")
+    return CM.compare_models(data, FEATURES, "person_id", tests, n_iter, k, CHOSEN_C, (KERNEL_C, KERNEL_GAMMA), seed)
 
 
-def poi_evaluate_holdout(spark: SparkSession, data_dir: str, n_iter: int = 3, seed: int = 42) -> DataFrame:
-    return EV.evaluate_holdout(
-        poi_matrix(spark, data_dir), model_candidates(), "person_id", n_iter, 0.3, seed, batched_candidates()
-    )
+def poi_evaluate_holdout(spark: SparkSession, data_dir: str, n_iter: int = 100, seed: int = 42) -> DataFrame:
+    """Mean precision, recall and F1 of four classifiers over ``n_iter`` random splits."""
+    return EV.mean_of_splits(compared_counts(poi_matrix(spark, data_dir), n_iter, len(FEATURES), seed))
 
 
 def poi_evaluate_pooled(spark: SparkSession, data_dir: str, n_splits: int = 1000, seed: int = 42) -> DataFrame:
@@ -213,7 +216,7 @@ def poi_model_bundle(spark: SparkSession, data_dir: str, n_splits: int = 1000) -
     return scores.select(F.lit(path).alias("bundle"), F.lit(len(features)).alias("n_features"), "*")
 
 
-def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits: int = 1000, k: int = 10,
+def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 100, n_splits: int = 1000, k: int = 10,
                    seed: int = 42) -> DataFrame:
     """Prepare records, compare four models on the ``k`` best features, save the best by F1, reload and re-test it.
 
@@ -221,7 +224,7 @@ def poi_identifier(spark: SparkSession, data_dir: str, n_iter: int = 3, n_splits
     from these rows too, so the comparison, not the re-test, tells how it does on new persons.
     """
     data, candidates = poi_matrix(spark, data_dir), model_candidates(k)
-    comparison = EV.evaluate_holdout(data, candidates, "person_id", n_iter, 0.3, seed, batched_candidates(k))
+    comparison = EV.mean_of_splits(compared_counts(data, n_iter, k, seed))
     rows = {r["model"]: r for r in comparison.collect()}
     chosen = max(sorted(rows), key=lambda m: rows[m]["f1"])
     path = run_dir(spark, "poi_identifier")
