@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import sys
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -150,3 +151,68 @@ def trend_band(df: DataFrame, by: Sequence[str], x: str, y: str, grid: Sequence[
     yhat = F.col("intercept") + F.col("slope") * F.col("x")
     half = F.col("tq") * F.col("s") * F.sqrt(1.0 / F.col("n") + (F.col("x") - F.col("mx")) ** 2 / F.col("sxx"))
     return g.select(*by, "x", yhat.alias("fit"), (yhat - half).alias("lower"), (yhat + half).alias("upper"))
+
+
+def odds_factors(df: DataFrame, outcome: str, terms: Mapping[str, Column], level: float = 1.959964) -> DataFrame:
+    """Logistic regression without a penalty: what each term does to the odds of ``outcome`` while the others are held equal.
+
+    One row per term and one for the intercept: term, n, coefficient, std_error, odds_ratio, ci_low, ci_high. All but term and n are
+    NULL if the likelihood has no single finite maximum, as with a constant term or one that splits the outcomes perfectly.
+    Equal rows are counted once. Each Newton step is one aggregate over these counts; terms are centred and scaled for it, so that
+    large values don't blur the result.
+    """
+    names, p = ["intercept", *terms], len(terms) + 1
+    columns = [f"__{i}" for i in range(1, p)]
+    values = df.select((F.col(outcome) == 1).cast("double").alias("__y"), *(t.cast("double").alias(c) for c, t in zip(columns, terms.values())))
+    counts = values.groupBy("__y", *columns).agg(F.count("*").alias("__n")).persist(StorageLevel.MEMORY_AND_DISK)
+    schema = "term string, n bigint, coefficient double, std_error double, odds_ratio double, ci_low double, ci_high double"
+    weighted = lambda x: F.sum(x * F.col("__n"))
+    try:
+        n, *totals = counts.agg(F.sum("__n"), *(weighted(F.col(c)) for c in columns)).first()
+        unknown = df.sparkSession.createDataFrame([(t, n or 0, *[None] * 5) for t in names], schema)
+        if not n:
+            return unknown
+        mean = np.array(totals) / n
+        spread = counts.agg(*(weighted((F.col(c) - float(m)) ** 2) for c, m in zip(columns, mean))).first()
+        scale = np.sqrt(np.array(spread) / n)
+        if not np.all(scale > 1e-12 * (1 + np.abs(mean))):
+            return unknown
+        x = [F.lit(1.0), *((F.col(c) - float(m)) / float(s) for c, m, s in zip(columns, mean, scale))]
+        upper = np.triu_indices(p)
+
+        def slopes(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            """Log-likelihood, its gradient and the information matrix at ``theta``."""
+            margin = sum((v * float(t) for v, t in zip(x[1:], theta[1:])), F.lit(float(theta[0])))
+            rows = counts.withColumn("__m", margin).withColumn("__p", 1 / (1 + F.exp(-F.col("__m"))))
+            gap, bend = F.col("__y") - F.col("__p"), F.col("__p") / (1 + F.exp("__m"))
+            loss = F.greatest(F.col("__m"), F.lit(0.0)) + F.log1p(F.exp(-F.abs("__m"))) - F.col("__y") * F.col("__m")
+            found = rows.agg(weighted(-loss), *(weighted(gap * v) for v in x), *(weighted(bend * x[i] * x[j]) for i, j in zip(*upper))).first()
+            information = np.zeros((p, p))
+            information[upper] = information[upper[::-1]] = found[p + 1 :]
+            return found[0], np.array(found[1 : p + 1]), information
+
+        theta = np.zeros(p)
+        value, gradient, information = slopes(theta)
+        for _ in range(60):
+            # without a finite maximum the information vanishes along some direction
+            if np.linalg.eigvalsh(information)[0] < 1e-10 * n:
+                return unknown
+            step = np.linalg.solve(information, gradient)
+            if np.max(np.abs(step)) < 1e-9:
+                break
+            after = slopes(theta + step)
+            while after[0] < value - 1e-9 * abs(value):
+                step = step / 2
+                after = slopes(theta + step)
+            theta, (value, gradient, information) = theta + step, after
+        else:
+            return unknown
+    finally:
+        counts.unpersist()
+    back = np.diag(np.r_[1.0, 1 / scale])
+    back[0, 1:] = -mean / scale
+    coefficient, error = back @ theta, np.sqrt(np.diag(back @ np.linalg.inv(information) @ back.T))
+    with np.errstate(over="ignore"):  # an odds ratio beyond the range of a double is infinite
+        ends = [np.exp(coefficient + k * error) for k in (0, -level, level)]
+    lines = zip(names, [n] * p, *(v.tolist() for v in (coefficient, error, *ends)))
+    return df.sparkSession.createDataFrame(list(lines), schema)

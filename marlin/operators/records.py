@@ -70,6 +70,30 @@ def remove_non_persons(records: DataFrame, totals: Sequence[str] = ("TOTAL",), b
     return records.where(keep)
 
 
+def audit_totals(records: DataFrame, totals: Sequence[str] = ("TOTAL",), business_prefix: str = "THE ") -> DataFrame:
+    """(person_id, rule, item, stated, expected) for every stated amount that differs from the sum it should be.
+
+    Rule 'parts' compares the two totals of each record with their components. Rule 'unit' compares each amount of a unit's
+    grand total with the sum over the unit's persons. Missing amounts count as 0. Only one row of sums per unit is joined.
+    """
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0))
+    name = F.upper(F.trim("name"))
+    is_total = name.isin(*[t.upper() for t in totals])
+
+    def differing(rows: DataFrame, rule: str, expected: dict) -> DataFrame:
+        checks = [F.struct(F.lit(c).alias("item"), F.col(c).alias("stated"), e.alias("expected")) for c, e in expected.items()]
+        found = rows.select("person_id", F.lit(rule).alias("rule"), F.inline(F.array(*checks)))
+        return found.where(amount("stated") != F.col("expected"))
+
+    parts = {"total_payments": PAYMENT_PARTS, "total_stock_value": STOCK_PARTS}
+    by_parts = differing(records, "parts", {c: sum((amount(p) for p in of[1:]), amount(of[0])) for c, of in parts.items()})
+    amounts = PAYMENT_COLUMNS + STOCK_COLUMNS
+    persons = records.where(~(is_total | name.startswith(business_prefix.upper())))
+    sums = persons.groupBy(F.col("unit").alias("__unit")).agg(*[F.sum(c).alias(f"__{c}") for c in amounts])
+    stated = records.where(is_total).join(sums, F.col("unit") == F.col("__unit"), "left")
+    return by_parts.unionByName(differing(stated, "unit", {c: amount(f"__{c}") for c in amounts}))
+
+
 def remove_keys(records: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Drop the records whose key is listed; listed keys that match nothing are ignored."""
     return records.join(keys.select(key).distinct(), key, "left_anti")

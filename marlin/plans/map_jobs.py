@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marlin.operators import geography as G
 from marlin.operators import mapdata as M
+from marlin.operators.networks import joined_networks
 from marlin.operators.upsert import current_versions_view, stored_table, upsert_extract_rows
 from marlin.session import run_dir, shared_dir, write_table
 from marlin.sources.map_xml import parse_elements
@@ -213,6 +214,23 @@ def map_way_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.way_geometry(M.shape_ways(current), M.way_members(current), M.shape_nodes(current))
 
 
+def map_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network of roads that each road belongs to by shared nodes, and its size; small networks are cut off from the rest.
+
+    A road without an id joins others like any road, but gives a network its name only if it is alone.
+    """
+    nameless = F.lit(str(2**63)).cast("decimal(20,0)")  # above every id
+    way = F.coalesce(F.col("id").cast("decimal(20,0)"), nameless)
+    current = write_table(_current(spark, data_dir, ("way",)), run_dir(spark, "map_road_network"))
+    is_road = F.exists("tags", lambda t: (t["type"] == "regular") & (t["key"] == "highway"))
+    roads = M.way_tag_arrays(current).where(is_road).select(way.alias("item"))
+    members = M.way_members(current).select(way.alias("item"), "node_id").join(roads, "item", "left_semi")
+    found = roads.join(joined_networks(members), "item", "left").withColumn("network", F.coalesce("network", "item"))
+    sizes = found.groupBy("network").agg(F.count("*").alias("n_roads"))
+    number = lambda c: F.when(F.col(c) < nameless, F.col(c).cast("bigint"))
+    return found.join(sizes, "network").select(number("item").alias("id"), number("network").alias("network_id"), "n_roads")
+
+
 #: Keys whose values tell what a place is for.
 PLACE_KEYS = ("amenity", "shop", "cuisine")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marlin.functions import columns as C
 from marlin.operators.aggregate import group_rate, missing_profile, share_within, unpivot_columns, value_counts
 from marlin.operators.describe import column_stats, histogram, kde
-from marlin.operators.inference import bootstrap_rate_ci, linear_trend
+from marlin.operators.inference import bootstrap_rate_ci, linear_trend, odds_factors
 from marlin.session import run_dir
 from marlin.sources.tables import read_table
 
@@ -52,6 +52,18 @@ def survival_by_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_rate(_passengers(spark, data_dir), ["embarked"], "survived")
 
 
+def survival_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sex, class, age and family each did to the odds of survival, with the others held equal."""
+    terms = {
+        "male": F.col("sex") == "male",
+        "class_2": F.col("pclass") == 2,
+        "class_3": F.col("pclass") == 3,
+        "age": F.col("age"),
+        "with_family": F.col("sibsp") + F.col("parch") > 0,
+    }
+    return odds_factors(_passengers(spark, data_dir).where("age is not null"), "survived", terms)
+
+
 def survivor_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _passengers(spark, data_dir).withColumn("survivor", C.map_values("survived", {0: "no", 1: "yes"}))
     return value_counts(p, ["survivor"])

@@ -35,6 +35,11 @@ def people_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(loaded_people(spark, data_dir), run_dir(spark, "people_load"))
 
 
+def people_audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose totals differ from their parts, and units whose grand total differs from the sum of their people."""
+    return R.audit_totals(loaded_people(spark, data_dir))
+
+
 def people_patch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.patch_records(loaded_people(spark, data_dir), read_table(spark, data_dir, "record_patches"))
 
