@@ -4,7 +4,8 @@ Such a file is one long run of little-endian token ids (unsigned, 16 bits if
 the end-of-document id fits into them, else 32) in which an end-of-document id follows each document. Tasks search blocks of the
 files for that id with one vector comparison each. A document that crosses
 blocks is stitched by a prefix scan over the blocks of its file: the last end
-found before a block tells where the block's first document began.
+found before a block tells where the block's first document began. Only the number of
+ends and the last end of each block are scanned, so no task holds all documents of a file.
 
 An empty document has 0 tokens. Tokens after the last end are a document that
 isn't closed. An empty table writes no tokens and gives no rows.
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from marlin.llm.bpe import ByteBpe, load_ranks
 from marlin.llm.texts import add_columns
+from marlin.session import run_dir, write_table
 
 
 def id_type(end_id: int) -> str:
@@ -77,14 +79,15 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, block_tokens: int
 
     schema = pa.schema([("path", pa.string()), ("start", pa.int64()), ("ends", pa.list_(pa.int64())), ("open_end", pa.bool_())])
     found = blocks.mapInArrow(search, "path string, start long, ends array<long>, open_end boolean")
+    found = write_table(found, run_dir(spark, "token_blocks"))
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
+    sums = found.select("path", "start", F.size("ends").alias("n"), F.get("ends", F.size("ends") - 1).alias("last")).select(
         "path",
-        "ends",
-        "open_end",
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents_before"),
-        F.coalesce(F.max(F.get("ends", F.size("ends") - 1)).over(earlier), F.lit(-1)).alias("end_before"),
+        "start",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("documents_before"),
+        F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("end_before"),
     )
+    stitched = found.join(sums, ["path", "start"])
     rows = stitched.select(
         "*", F.posexplode(F.arrays_zip("ends", F.concat(F.array("end_before"), "ends").alias("previous"))).alias("k", "d")
     ).where("d.ends is not null")
