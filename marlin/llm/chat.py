@@ -7,7 +7,8 @@ never occur inside texts and the original can be restored exactly.
 
 Arrow batches are assembled as columns of bytes: the lengths of all segments
 give their offsets, and one scatter copies headers and contents into a single
-buffer. Turns are sorted by conversation within each task, and a conversation is
+buffer. Turns are sorted by conversation within each task, so the text of a conversation is a stretch of that
+buffer, and the column of results is the buffer with other offsets. A conversation is
 written as one row, or as several ``part`` rows once it grows beyond PART_BYTES,
 so no task holds a whole long conversation.
 
@@ -19,9 +20,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,40 +130,42 @@ def format_conversations(
     schema = T.StructType([T.StructField("conv_id", rows.schema["conv_id"].dataType), *FORMATTED])
 
     def batches(source):
-        current, part = None, 0  # the conversation being collected and the number of its next part
-        pieces, spans, count, size = [], [], 0, 0
-        ids, parts, counts, texts, losses = done = [], [], [], [], []
-
-        def close() -> None:
-            ids.append(current)
-            parts.append(part)
-            counts.append(count)
-            texts.append(b"".join(pieces).decode())
-            losses.append(spans)
-
-        for batch in source:
-            keys = batch.column(0).to_pylist()
-            learned = [r == learned_role for r in batch.column(2).to_pylist()]
-            out, ends, text_from, text_to = assemble(batch.column(2), batch.column(3))
-            data, ends, text_from, text_to = memoryview(out), ends.tolist(), text_from.tolist(), text_to.tolist()
-            start = 0
-            for k, key in enumerate(keys):
-                if count and (key != current or size >= PART_BYTES):
-                    close()
-                    part = part + 1 if key == current else 0
-                    pieces, spans, count, size = [], [], 0, 0
-                current = key
-                if learned[k]:
-                    spans.append([size + text_from[k] - start, size + text_to[k] - start])
-                pieces.append(bytes(data[start : ends[k]]))
-                count, size, start = count + 1, size + ends[k] - start, ends[k]
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(done, types)], names)
-                for column in done:
-                    column.clear()
-        if count:
-            close()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(done, types)], names)
+        held, written = [], 0  # turns that may go on in the next batch, and how many parts their conversation already has
+        for batch in chain(source, [None]):
+            given = held if batch is None else [*held, batch]
+            if not sum(map(len, given)):
+                continue
+            turns = pa.Table.from_batches(given).combine_chunks()
+            keys, _, roles, texts = (c.chunk(0) for c in turns.columns)
+            out, ends, text_from, text_to = assemble(roles, texts)
+            begins = np.r_[0, ends]
+            codes = keys.dictionary_encode("encode").indices.to_numpy()
+            first = np.flatnonzero(np.diff(codes, prepend=-1))
+            whose = np.searchsorted(first, np.arange(len(codes)), "right") - 1
+            block = (begins[:-1] - begins[first][whose]) // PART_BYTES
+            starts = np.flatnonzero((np.diff(whose, prepend=-1) != 0) | (np.diff(block, prepend=0) != 0))
+            part = np.arange(len(starts)) - np.searchsorted(starts, first)[whose[starts]] + written * (whose[starts] == 0)
+            n, held = len(starts), []
+            if batch is not None:
+                n, written = n - 1, part[-1]
+                held = turns.slice(starts[n]).to_batches()
+            if not n:
+                continue
+            edges = np.r_[starts, len(codes)][: n + 1]
+            bounds = begins[edges]
+            learned = np.flatnonzero(pc.equal(roles, learned_role).fill_null(False).to_numpy(zero_copy_only=False))
+            learned = learned[learned < edges[-1]]
+            at = bounds[np.searchsorted(edges, learned, "right") - 1]
+            spans = np.stack([text_from[learned] - at, text_to[learned] - at], 1).ravel()
+            pairs = pa.ListArray.from_arrays(np.arange(0, len(spans) + 1, 2, dtype=np.int32), spans)
+            columns = [
+                keys.take(pa.array(edges[:-1])),
+                pa.array(part[:n]),
+                pa.array(np.diff(edges)),
+                pa.StringArray.from_buffers(n, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(out)),
+                pa.ListArray.from_arrays(np.searchsorted(learned, edges).astype(np.int32), pairs),
+            ]
+            yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, types)], names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
