@@ -126,12 +126,13 @@ def close_pairs(prints: DataFrame, threshold: int) -> DataFrame:
     """(a, b) for all pairs of distinct fingerprints that differ in ``threshold`` bits or fewer.
 
     ``prints`` has one column of distinct fingerprints. An anchor that many fingerprints share is one
-    key of an inner join, whose partitions adaptive execution splits.
+    key of an inner join, whose partitions adaptive execution splits. Each fingerprint has dozens of copies, which
+    Spark's estimate of their size leaves out, so the join is told to merge them and not to broadcast them.
     """
     home = _at_anchors(prints, threshold, 0).withColumnRenamed("fingerprint", "a")
     copies = _at_anchors(prints, threshold, threshold).withColumnRenamed("fingerprint", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= threshold)
-    return home.join(copies, (home["anchor"] == copies["anchor"]) & near).select("a", "b")
+    return home.join(copies.hint("merge"), (home["anchor"] == copies["anchor"]) & near).select("a", "b")
 
 
 def near_duplicate_groups(

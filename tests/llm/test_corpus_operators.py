@@ -113,6 +113,12 @@ def test_anchor_pairs_equal_all_pairs(spark):
         assert found == sorted((a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= threshold)
 
 
+def test_copies_at_anchors_are_not_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(1000).withColumnRenamed("id", "fingerprint"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (200, 199), (199, 200)]
     found = components.connected_components(spark.createDataFrame(links, "x long, y long")).collect()
