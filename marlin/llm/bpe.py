@@ -9,8 +9,9 @@ surface, so a pre-token of n bytes costs O(n log n) however long it is.
 Null texts count as empty and give an empty list of ids. Repeated rows stay and get equal ids. A column of
 the input that has the name of a new one is replaced by it.
 
-The ids of words met before are remembered, up to a number of bytes, and forgotten when a task ends: Python
-workers outlive their tasks.
+Texts are encoded a few megabytes at a time. Arrow cuts them into stretches at blanks and numbers the distinct ones,
+only these are split into pre-tokens, and only distinct pre-tokens are merged. Nothing but the vocabulary is kept from
+one part to the next, so memory doesn't grow with the number of different words.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from marlin.llm.texts import parts_of
+
 #: Splits a text into the pre-tokens that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,14 +54,14 @@ def load_ranks(path: str) -> list[bytes]:
 
 
 class RankQueue:
-    """Buckets of text positions by merge rank, and a two-level bitmap of the filled ones."""
+    """Buckets of text positions (or of arrays of them) by merge rank, and a two-level bitmap of the filled ones."""
 
     def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list] = {}
         self.leaves: dict[int, int] = {}
         self.filled = 0  # bit k is set while leaves[k], the bitmap of ranks 256 k to 256 k + 255, isn't zero
 
-    def put(self, rank: int, positions: list[int]) -> None:
+    def put(self, rank: int, positions: list) -> None:
         bucket = self.buckets.get(rank)
         if bucket is not None:
             bucket += positions
@@ -67,7 +71,7 @@ class RankQueue:
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 255)
         self.filled |= 1 << leaf
 
-    def take(self) -> tuple[int, list[int]]:
+    def take(self) -> tuple[int, list]:
         """The lowest rank and its positions, which leave the queue."""
         leaf = (self.filled & -self.filled).bit_length() - 1
         bits = self.leaves[leaf]
@@ -91,25 +95,24 @@ def merge_table(tokens: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
     return np.append(keys, 1 << 62), np.append(merged, -1)
 
 
-class ByteBpe:
-    """Encoder and decoder for one vocabulary.
+def _joined(values: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Neighbours in a large_binary array without nulls put together: each new value stops where ``ends`` tells."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[np.append(0, ends)] if len(values) else np.zeros(len(ends) + 1, np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
 
-    ``memo_bytes`` bounds the memory of recently met words.
-    """
+
+class ByteBpe:
+    """Encoder and decoder for one vocabulary."""
 
     #: Pre-tokens of more bytes have a queue of their own; the others share one.
     LONG = 64
 
-    #: Bytes that a remembered word takes besides its characters and ids.
-    ENTRY = 200
-
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, memo_bytes: int = 64_000_000):
-        self.tokens, self.memo_bytes, self.held = tokens, memo_bytes, 0
+    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
+        self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
         self.lengths = np.array([len(token) for token in tokens])
         self.findall = regex.compile(pattern).findall
-        self.pieces: dict[str, bytes] = {}
-        self.stretches: dict[str, bytes] = {}
 
     def merge_long(self, piece: bytes) -> bytes:
         """Ids of one pre-token: the pair of lowest rank merges first, the leftmost one among equals."""
@@ -171,31 +174,28 @@ class ByteBpe:
             at = np.searchsorted(keys, wanted)
             there = keys[at] == wanted
             found, left = merged[at[there]], left[there]
-            if len(left) < 50:
-                for rank, position in zip(found.tolist(), left.tolist()):
-                    queue.put(rank, [position])
-            else:
-                order = np.argsort(found, kind="stable")
-                found, left = found[order], left[order]
-                starts = np.flatnonzero(np.diff(found, prepend=-1))
-                for rank, a, b in zip(found[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(found)]):
-                    queue.put(rank, left[a:b].tolist())
+            if not len(found):
+                return
+            order = np.argsort(found, kind="stable")
+            found, left = found[order], left[order]
+            cuts = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(found)]
+            for rank, a, b in zip(found[cuts[:-1]].tolist(), cuts, cuts[1:]):
+                queue.put(rank, [left[a:b]])
 
         find(np.arange(n - 1), np.arange(1, n))
         while queue.filled:
             rank, bucket = queue.take()
-            at = np.array(bucket)
+            at = np.concatenate(bucket)
             stop = at + self.lengths[rank]
             middle = end[at]
-            good = alive[at] & (middle < stop)
-            good[good] = end[middle[good]] == stop[good]
-            at = at[good]
+            at = at[alive[at] & (middle < stop) & (end[middle] == stop)]
             if len(at) > 1:
-                at = np.unique(at)
-                first = np.diff(owner[at], prepend=-1) != 0
-                if not first.all():
-                    queue.put(rank, at[~first].tolist())
-                    at = at[first]
+                at.sort()
+                owners = owner[at]
+                later = np.flatnonzero(owners[1:] == owners[:-1]) + 1
+                if len(later):
+                    queue.put(rank, [at[later]])
+                    at = np.delete(at, later)
             if not len(at):
                 continue
             stop = at + self.lengths[rank]
@@ -207,58 +207,83 @@ class ByteBpe:
         ends = (np.cumsum(np.bincount(owner[:n][left], minlength=len(pieces))) * 4).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn(self, stretches: set[str]) -> None:
-        """Put the ids of stretches of text that aren't known yet into ``self.stretches``."""
-        if self.held > self.memo_bytes:
-            self.stretches.clear()
-            self.pieces.clear()
-            self.held = 0
-        cut = {s: self.findall(s) for s in stretches - self.stretches.keys()}
-        unseen = list({p for parts in cut.values() for p in parts} - self.pieces.keys())
-        raw = [p.encode() for p in unseen]
-        short = []
-        for text, piece in zip(unseen, raw):
-            if piece in self.ranks:
-                self.pieces[text] = self.ranks[piece].to_bytes(4, "little")
-            elif len(piece) > self.LONG:
-                self.pieces[text] = self.merge_long(piece)
-            else:
-                short.append((text, piece))
-        if short:
-            self.pieces.update(zip([t for t, _ in short], self.merge_short([p for _, p in short])))
-        for stretch, parts in cut.items():
-            self.stretches[stretch] = b"".join([self.pieces[p] for p in parts])
-        self.held += sum(self.ENTRY + 6 * len(text) for text in (*cut, *unseen))
-
-    def encode(self, texts: list[str], at_once: int = 2_000_000) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers.
-
-        No pre-token spans a change from visible to blank characters, so texts are cut there into
-        stretches, most of which are known. ``at_once`` is how many characters are cut before merging.
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of distinct pre-tokens."""
+        whole = list(map(self.ranks.get, pieces))
+        short = [p for p, rank in zip(pieces, whole) if rank is None and len(p) <= self.LONG]
+        merged = iter(self.merge_short(short) if short else [])
+        return [
+            rank.to_bytes(4, "little") if rank is not None else self.merge_long(p) if len(p) > self.LONG else next(merged)
+            for p, rank in zip(pieces, whole)
+        ]
+
+    def _encode_stretches(self, stretches: list[str]) -> pa.Array:
+        """Ids of distinct stretches of text.
+
+        Those that begin with one space and end visibly are split into pre-tokens in one go, as none spans two of them.
+        """
+        chained = [len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace() for s in stretches]
+        chain = [s for s, c in zip(stretches, chained) if c]
+        pieces = self.findall("".join(chain))
+        stops = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        ends = [np.searchsorted(stops, np.cumsum(np.fromiter(map(len, chain), np.int64, len(chain)))) + 1]
+        others = [self.findall(s) for s, c in zip(stretches, chained) if not c]
+        ends.append(len(pieces) + np.cumsum([len(o) for o in others], dtype=np.int64))
+        for other in others:
+            pieces += other
+        distinct = pa.array(pieces, pa.large_string()).dictionary_encode()
+        ids = pa.array(self._merge(distinct.dictionary.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+        order = np.argsort(~np.array(chained, bool), kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return _joined(ids.take(distinct.indices), np.concatenate(ends)).take(pa.array(place))
+
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """Ids of a string array (null: empty), as a large_binary array of little-endian unsigned 32-bit integers.
+
+        No pre-token spans a change from visible to blank characters, so texts are cut there into stretches.
         """
-        out, cut, size = [], [], 0
-        for k, text in enumerate(texts):
-            if _BLANK_BEFORE_SPACE.search(text):
-                cut.append(_STRETCH.findall(text))
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *map(" ".__add__, rest)])
-            size += len(text)
-            if size >= at_once or k == len(texts) - 1:
-                self._learn(set().union(*cut))
-                out += [b"".join(map(self.stretches.__getitem__, parts)) for parts in cut]
-                cut, size = [], 0
-        return out
+        texts = pc.fill_null(texts, "")
+        spaced = np.array([_BLANK_BEFORE_SPACE.search(t) is not None for t in texts.to_pylist()], bool)
+        if spaced.any():
+            cut = [_STRETCH.findall(t) for t in texts.filter(pa.array(spaced)).to_pylist()]
+            found = pa.array([s for stretches in cut for s in stretches], pa.large_string()).dictionary_encode()
+            ids = self._encode_stretches(found.dictionary.to_pylist()).take(found.indices)
+            ids = _joined(ids, np.cumsum([len(stretches) for stretches in cut]))
+            plain = texts.filter(pa.array(~spaced))
+            both = pa.concat_arrays([self.encode_array(plain), ids]) if len(plain) else ids
+            place = np.empty(len(texts), np.int64)
+            place[np.argsort(spaced, kind="stable")] = np.arange(len(texts))
+            return both.take(pa.array(place))
+        cut = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        ends, words = np.cumsum(pc.list_value_length(cut).to_numpy()), cut.flatten()
+        starts = np.append(0, ends)[:-1]
+        first, later = words.take(pa.array(starts)).dictionary_encode(), words.dictionary_encode()
+        stretches = [*map(" ".__add__, later.dictionary.to_pylist()), *first.dictionary.to_pylist()]
+        at = later.indices.to_numpy().copy()
+        at[starts] = first.indices.to_numpy() + len(later.dictionary)
+        return _joined(self._encode_stretches(stretches).take(pa.array(at)), ends)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        return self.encode_array(pa.array(texts, pa.string())).to_pylist()
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that a row of ids stands for."""
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-def ids_column(encoded: list[bytes]) -> pa.Array:
-    """Encoded texts as an Arrow column of integer lists, sharing one buffer."""
-    ends = np.cumsum([0, *map(len, encoded)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+def flat_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all encoded texts in one array, and the bounds of the texts in it."""
+    _, offsets, data = encoded.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1, 8 * encoded.offset) // 4
+    return np.frombuffer(data or b"", "<u4")[: bounds[-1]], bounds
+
+
+def ids_column(encoded: pa.Array) -> pa.Array:
+    """Encoded texts as an Arrow column of integer lists, sharing their buffer."""
+    ids, bounds = flat_ids(encoded)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view("<i4")))
 
 
 def encode_column(
@@ -273,12 +298,12 @@ def encode_column(
 
     def batches(source):
         bpe = ByteBpe(tokens)
-        for batch in source:
-            encoded = bpe.encode([t or "" for t in batch.column(batch.num_columns - 1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids_column(encoded)], [*keep, ids])
+        for part in parts_of(source):
+            encoded = bpe.encode_array(part.column(part.num_columns - 1))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids_column(encoded)], [*keep, ids])
 
     schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(ids, T.ArrayType(T.IntegerType(), False))])
-    return docs.select(*keep, docs[text].alias("__text")).mapInArrow(batches, schema)
+    return docs.select(*keep, docs[text].cast("string").alias("__text")).mapInArrow(batches, schema)
 
 
 def decode_column(frame: DataFrame, ranks: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:

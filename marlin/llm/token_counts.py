@@ -18,10 +18,9 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marlin.llm.bpe import ByteBpe, load_ranks
-from marlin.llm.texts import add_columns
+from marlin.llm.bpe import ByteBpe, flat_ids, load_ranks
+from marlin.llm.texts import parts_of
 from marlin.session import run_dir, write_table
 
 
@@ -40,11 +39,15 @@ def write_token_files(docs: DataFrame, path: str, ranks: str, end_id: int, text:
     if end_id < len(tokens):
         raise ValueError(f"{end_id} is the id of a token")
 
-    def make():
-        encode = ByteBpe(tokens).encode
-        return lambda texts: [[np.frombuffer(i, "<u4").astype(kind).tobytes() for i in encode([t.decode() for t in texts])]]
+    def batches(source):
+        bpe = ByteBpe(tokens)
+        for part in parts_of(source):
+            ids, bounds = flat_ids(bpe.encode_array(part.column(0)))
+            buffers = [None, pa.py_buffer(bounds * int(kind[-1])), pa.py_buffer(ids.astype(kind))]
+            column = pa.Array.from_buffers(pa.large_binary(), part.num_rows, buffers)
+            yield pa.RecordBatch.from_arrays([column.cast(pa.binary())], ["ids"])
 
-    ids = add_columns(docs, [], text, [T.StructField("ids", T.BinaryType())], make)
+    ids = docs.select(docs[text].cast("string")).mapInArrow(batches, "ids binary")
     separator = np.array(end_id, kind).tobytes().decode("latin-1")
     ids.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(path)
 

@@ -12,6 +12,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from marlin.llm import (
     toxicity,
     warc,
 )
+from marlin.llm.texts import parts_of
 from marlin.session import run_dir, write_table
 
 SCHEMA = "doc_id long, text string, fingerprint string, row int, label int"
@@ -73,6 +75,22 @@ def test_bpe_equals_tiktoken(encoder):
     assert [encoder.decode(f).decode() for f in found] == texts
 
 
+def test_encoder_merges_distinct_words_once_and_keeps_none(encoder, monkeypatch):
+    merged, merge = [], encoder.merge_short
+    monkeypatch.setattr(encoder, "merge_short", lambda pieces: merged.extend(pieces) or merge(pieces))
+    held = lambda: sum(len(v) for v in vars(encoder).values() if hasattr(v, "__len__"))
+    before, words = held(), " ".join(f"qzx{chr(97 + k % 26)}vjw{chr(97 + k // 26)}" for k in range(600))
+    assert len(set(encoder.encode([words, f"a  {words}", "", words]))) == 3
+    assert held() == before and len(merged) <= 2 * len(set(merged))
+
+
+def test_parts_of_batches_are_bounded_in_bytes():
+    texts = ["abc", None, "de", "x" * 50, "", "é", None]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(rows, pa.string()), "k": range(len(rows))}) for rows in (texts, [])]
+    parts = [part.column("text").to_pylist() for part in parts_of(batches, 0, 4)]
+    assert parts == [["abc", None], ["de"], ["x" * 50], ["", "é", None]]
+
+
 def test_bpe_columns_round_trip(docs, nothing):
     ranks = bpe.rank_file()
     back = bpe.decode_column(bpe.encode_column(docs, ranks), ranks)
