@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marlin.llm.sizes import broadcast_up_to
+from marlin.llm.texts import parts_of
 from marlin.session import run_dir, write_table
 
 #: A run of letters in UTF-8; all characters beyond ASCII count as letters.
@@ -33,15 +34,17 @@ LEAST_DOCUMENTS = 3
 PASS_BYTES, CELLS = 8_000_000, 1_000_000
 
 
-def _counted(lang: pa.Array, source: pa.Array, rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
+def _counted(lang: pa.Array, source: pa.Array, rows: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """n, n_docs, first_doc and the span to the last one of each chunk in each source of a few documents."""
-    split = [text.split() for text in texts]
-    chunks = pa.array([c for words in split for c in words], pa.binary()).dictionary_encode()
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)  # blanks at the ends of a text leave empty words
+    chunks = words.filter(filled).cast(pa.binary()).dictionary_encode()
     order = pc.sort_indices(chunks.dictionary).to_numpy().astype(np.int64)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     size = max(len(order), 1)
-    owner = np.repeat(np.arange(len(texts)), [len(words) for words in split])
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[filled.to_numpy(zero_copy_only=False)]
     pairs, n = np.unique(owner * size + place[chunks.indices.to_numpy()], return_counts=True)
     doc, chunk = np.divmod(pairs, size)
 
@@ -67,16 +70,13 @@ def _counted(lang: pa.Array, source: pa.Array, rows: pa.Array, texts: list[bytes
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            done = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, done + PASS_BYTES, "right")))
-            part = batch.slice(start, stop - start)
-            texts = part.column("text").cast(pa.binary()).to_pylist()
-            yield _counted(part.column("lang"), part.column("source"), part.column("row"), texts)
-            start = stop
+    for part in parts_of(batches, 2, PASS_BYTES):
+        yield _counted(*(part.column(c) for c in ("lang", "source", "row", "text")))
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch without nulls; by way of NumPy, which makes Python values several times faster than Arrow."""
+    return zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns))
 
 
 def _add(states: dict, key: object, n: int, many: bool, first: int, last: int) -> None:
@@ -98,11 +98,12 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, terms = None, []
     for batch in batches:
         states = {}
-        for chunk, lang, source, n, n_docs, first, last in zip(*(c.to_pylist() for c in batch.columns)):
+        for chunk, lang, source, n, n_docs, first, last in _rows(batch):
             if chunk != current:
                 current, terms = chunk, TERM.findall(chunk.lower())  # lower() changes only A to Z in bytes
+            many = n_docs >= LEAST_DOCUMENTS
             for term in terms:
-                _add(states, (lang, term, source), n, n_docs >= LEAST_DOCUMENTS, first, last)
+                _add(states, (lang, term, source), n, many, first, last)
         if states:
             spans = ((n, many, 0 if many else first, 0 if many else last - first) for n, many, first, last in states.values())
             columns = [*zip(*states), *zip(*spans)]
@@ -126,7 +127,7 @@ def _keep_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     for batch in batches:
-        for lang, term, source, n, many, first, span in zip(*(c.to_pylist() for c in batch.columns)):
+        for lang, term, source, n, many, first, span in _rows(batch):
             if (lang, term) != current:
                 close()
                 current, documents, counts = (lang, term), {}, {}

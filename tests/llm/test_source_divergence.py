@@ -77,3 +77,9 @@ def test_counting_in_several_passes(rows, monkeypatch):
 
 def test_empty_table(spark):
     assert source_divergence.audit(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_are_plain_values():
+    columns = {"n": pa.array([1, 2]), "many": pa.array([True, False]), "lang": pa.array(["é", ""]), "term": pa.array([b"\xff", b""])}
+    rows = list(source_divergence._rows(pa.RecordBatch.from_pydict(columns)))
+    assert rows == [(1, True, "é", b"\xff"), (2, False, "", b"")] and [type(v) for v in rows[0]] == [int, bool, str, bytes]
