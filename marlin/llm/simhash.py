@@ -142,6 +142,9 @@ def near_duplicate_groups(
 
     component_id is the smallest id that chains of fingerprints at ``threshold`` bits or fewer reach;
     text_key is xxhash64 of the text, which tells rows of one id apart.
+
+    The written fingerprints are several times smaller than in memory. Spark goes by their files and would
+    broadcast them through the driver, so they are merged with their groups.
     """
     folder = run_dir(docs.sparkSession, "simhash")
     keyed = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), docs[text].alias("text"))
@@ -154,7 +157,7 @@ def near_duplicate_groups(
     )
     named = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = labelled.join(named, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(
+    return rows.join(groups.hint("merge"), "fingerprint").select(
         F.col("doc_id").alias(doc_id), "text_key", "fingerprint", "component_id"
     )
 
@@ -165,7 +168,7 @@ def drop_near_duplicates(
     """The rows of ``docs`` that stay when each group keeps one document, the one with the smallest id.
 
     Of several rows with that id, one stays. Rows without an id stay if their whole group has none;
-    then one of them does.
+    then one of them does. The list of kept rows grows with ``docs``, so it is merged with them and never broadcast.
     """
     groups = near_duplicate_groups(docs, doc_id, text, shingle, threshold).withColumnRenamed(doc_id, "__id")
     kept = (
@@ -175,7 +178,7 @@ def drop_near_duplicates(
     )
     kept = write_table(kept.select("__id", "__key", "__rows"), f"{run_dir(docs.sparkSession, 'simhash')}/kept")
     same = lambda k: docs[doc_id].eqNullSafe(k["__id"]) & (F.xxhash64(docs[text]) == k["__key"])
-    single, repeated = kept.where("__rows = 1"), kept.where("__rows > 1")
+    single, repeated = (kept.where(rows).hint("merge") for rows in ("__rows = 1", "__rows > 1"))
     once = docs.join(single, same(single), "left_semi")
     if repeated.isEmpty():
         return once

@@ -137,6 +137,14 @@ def test_copies_at_anchors_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_lists_of_documents_are_not_broadcast(docs, capsys):
+    simhash.near_duplicate_groups(docs).explain()
+    assert re.findall(r"(\w+Join) ", capsys.readouterr().out)[0] == "SortMergeJoin"
+    simhash.drop_near_duplicates(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (200, 199), (199, 200)]
     found = components.connected_components(spark.createDataFrame(links, "x long, y long")).collect()
