@@ -9,7 +9,7 @@ surface, so a pre-token of n bytes costs O(n log n) however long it is.
 Null texts count as empty and give an empty list of ids. Repeated rows stay and get equal ids. A column of
 the input that has the name of a new one is replaced by it.
 
-Texts are encoded a few megabytes at a time. Arrow cuts them into stretches at blanks and numbers the distinct ones,
+Texts are encoded in parts of PART_BYTES. Arrow cuts them into stretches at blanks and numbers the distinct ones,
 only these are split into pre-tokens, and only distinct pre-tokens are merged. Nothing but the vocabulary is kept from
 one part to the next, so memory doesn't grow with the number of different words.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
@@ -34,6 +35,9 @@ from marlin.llm.texts import parts_of
 #: Splits a text into the pre-tokens that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Most bytes of text that are encoded at once, unless one text is longer; the work on them takes many times their size.
+PART_BYTES = 2_000_000
+
 _BLANK_BEFORE_SPACE = regex.compile(r"\s ")
 _STRETCH = regex.compile(r"\s*\S+|\s+")
 
@@ -159,10 +163,11 @@ class ByteBpe:
         """
         text = np.frombuffer(b"".join(pieces), np.uint8)
         n, sizes = len(text), np.array([len(p) for p in pieces])
+        number = np.int32 if n < 1 << 30 else np.int64
         keys, merged = merge_table(tuple(self.tokens))
-        owner = np.append(np.repeat(np.arange(len(pieces)), sizes), -1)
-        token = np.append(np.array([self.ranks[bytes([b])] for b in range(256)])[text], 0)
-        end, before = np.arange(1, n + 2), np.arange(-1, n)
+        owner = np.repeat(np.arange(len(pieces) + 1, dtype=number), np.append(sizes, 1))
+        token = np.append(np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)[text], np.int32(0))
+        end, before = np.arange(1, n + 2, dtype=number), np.arange(-1, n, dtype=number)
         alive = np.ones(n + 1, bool)
         queue = RankQueue()
 
@@ -170,7 +175,7 @@ class ByteBpe:
             """Queue the pairs that can merge; before[0] is -1, the position of the end mark."""
             same = owner[left] == owner[right]
             left, right = left[same], right[same]
-            wanted = token[left] << 32 | token[right]
+            wanted = token[left].astype(np.int64) << 32 | token[right]
             at = np.searchsorted(keys, wanted)
             there = keys[at] == wanted
             found, left = merged[at[there]], left[there]
@@ -182,7 +187,7 @@ class ByteBpe:
             for rank, a, b in zip(found[cuts[:-1]].tolist(), cuts, cuts[1:]):
                 queue.put(rank, [left[a:b]])
 
-        find(np.arange(n - 1), np.arange(1, n))
+        find(before[1:n], end[: n - 1])
         while queue.filled:
             rank, bucket = queue.take()
             at = np.concatenate(bucket)
@@ -273,6 +278,17 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def encoded_parts(source: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of record batches, each with the ids of its last column.
+
+    Python workers outlive their tasks, so memory that Arrow keeps for later is given back after each slice.
+    """
+    bpe = ByteBpe(tokens)
+    for part in parts_of(source, most=PART_BYTES):
+        yield part, bpe.encode_array(part.column(part.num_columns - 1))
+        pa.default_memory_pool().release_unused()
+
+
 def flat_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all encoded texts in one array, and the bounds of the texts in it."""
     _, offsets, data = encoded.buffers()
@@ -297,9 +313,7 @@ def encode_column(
     tokens = load_ranks(ranks)
 
     def batches(source):
-        bpe = ByteBpe(tokens)
-        for part in parts_of(source):
-            encoded = bpe.encode_array(part.column(part.num_columns - 1))
+        for part, encoded in encoded_parts(source, tokens):
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids_column(encoded)], [*keep, ids])
 
     schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(ids, T.ArrayType(T.IntegerType(), False))])

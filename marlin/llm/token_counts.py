@@ -19,8 +19,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marlin.llm.bpe import ByteBpe, flat_ids, load_ranks
-from marlin.llm.texts import parts_of
+from marlin.llm.bpe import encoded_parts, flat_ids, load_ranks
 from marlin.session import run_dir, write_table
 
 
@@ -40,9 +39,8 @@ def write_token_files(docs: DataFrame, path: str, ranks: str, end_id: int, text:
         raise ValueError(f"{end_id} is the id of a token")
 
     def batches(source):
-        bpe = ByteBpe(tokens)
-        for part in parts_of(source):
-            ids, bounds = flat_ids(bpe.encode_array(part.column(0)))
+        for part, encoded in encoded_parts(source, tokens):
+            ids, bounds = flat_ids(encoded)
             buffers = [None, pa.py_buffer(bounds * int(kind[-1])), pa.py_buffer(ids.astype(kind))]
             column = pa.Array.from_buffers(pa.large_binary(), part.num_rows, buffers)
             yield pa.RecordBatch.from_arrays([column.cast(pa.binary())], ["ids"])

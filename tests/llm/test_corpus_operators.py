@@ -91,6 +91,15 @@ def test_parts_of_batches_are_bounded_in_bytes():
     assert parts == [["abc", None], ["de"], ["x" * 50], ["", "é", None]]
 
 
+def test_texts_are_encoded_in_small_parts(encoder):
+    texts = [some_text(random.Random(k), 60_000) for k in range(12)] + [None]
+    batch = pa.RecordBatch.from_pydict({"k": range(13), "text": pa.array(texts, pa.string())})
+    parts = list(bpe.encoded_parts(iter([batch]), encoder.tokens))
+    sizes = [sum(len((t or "").encode()) for t in part.column("text").to_pylist()) for part, _ in parts]
+    assert max(sizes) <= 2_000_000 < sum(sizes)
+    assert [ids for _, encoded in parts for ids in encoded.to_pylist()] == encoder.encode(texts)
+
+
 def test_bpe_columns_round_trip(docs, nothing):
     ranks = bpe.rank_file()
     back = bpe.decode_column(bpe.encode_column(docs, ranks), ranks)
